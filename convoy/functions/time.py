@@ -26,7 +26,8 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # A text literal: casting text to timestamp_ntz involves no zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall(ts: Column) -> Column:

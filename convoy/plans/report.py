@@ -21,10 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoy.functions import time as T
 from convoy.functions.time import Period
+from convoy.functions.trips import epoch_ms
 from convoy.operators import dimensions as dims
 from convoy.operators import scores as sc
 from convoy.operators import trips as tr
+from convoy.plans import periods as periods_mod
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ, NO_GROUP_LABEL
 from convoy.sources.tables import FleetTables
 
@@ -85,3 +88,114 @@ def range_report(spark: SparkSession, data_dir: str, days: Sequence[int] = DEFAU
     t = FleetTables(spark, data_dir)
     return build_report(t.tags(), t.vehicles(), t.trips(), t.scores(), period, groups,
                         match_end=True)
+
+
+# ---------------------------------------------------------------------------
+# Many periods in one plan
+# ---------------------------------------------------------------------------
+
+PERIOD_KEY = ["start_ts", "end_ts", "match_end"]
+
+
+def daily_group_trips(trips: DataFrame, vehicle_groups: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Trips and assigned trips per group name, local start date and ``tail`` flag.
+
+    ``tail`` marks starts in the last 999 ms of a local day, which lie after a
+    period's last second.  Trips are first counted per vehicle and day, so
+    the partial aggregation absorbs hot vehicles before the shuffle, and
+    only vehicle-days meet the vehicle table.
+    """
+    start = F.col("start_ms")
+    wall = T.local_wall_from_millis(start, tz)
+    tail = ((F.hour(wall) == 23) & (F.minute(wall) == 59) & (F.second(wall) == 59)
+            & (F.pmod(start, F.lit(1000)) > 0))
+    parsed = trips.withColumn("start_ms", epoch_ms(F.col("startMs"))).where(start.isNotNull())
+    per_vehicle_day = tr.per_vehicle_counts(
+        parsed.withColumn("local_date", F.to_date(wall)).withColumn("tail", tail),
+        "local_date", "tail")
+    return (
+        per_vehicle_day.join(vehicle_groups.select("vehicleId", "parentTagName"), "vehicleId")
+        .groupBy("parentTagName", "local_date", "tail")
+        .agg(F.sum("assigned").alias("assigned"), F.sum("trips").alias("trips"))
+    )
+
+
+def period_days(periods: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """One row per period and local day it covers, marking the last day."""
+    first = F.to_date(T.local_wall(F.col("start_ts"), tz))
+    last = F.to_date(T.local_wall(F.col("end_ts"), tz))
+    return periods.select(*PERIOD_KEY, F.explode(F.sequence(first, last)).alias("local_date"),
+                          last.alias("last_day"))
+
+
+def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFrame,
+                         trips: DataFrame, scores: DataFrame,
+                         groups: Sequence[str] = DEFAULT_GROUPS,
+                         event_types: Sequence[str] = tuple(sc.FIXED_EVENT_TYPES),
+                         tz: str = LOCAL_TZ, no_group_label: str = NO_GROUP_LABEL) -> DataFrame:
+    """Report rows for every distinct period of ``periods`` in one plan.
+
+    ``periods`` has ``start_ts``, ``end_ts`` (instants at local day bounds) and
+    ``match_end`` (score rows must also match the period end, as explicit
+    ranges require).  The result has the period key plus the report columns.
+
+    Trips reach periods through daily per-group totals joined to the days a
+    period covers: an equi-join on the date, never a range join of trips
+    against periods.
+    """
+    p = periods.select(*PERIOD_KEY).distinct().withColumns({
+        "start_iso": T.iso_utc(F.col("start_ts")),
+        "end_iso": T.iso_utc(F.col("end_ts")),
+    })
+    group_dim = dims.group_dimension(tags, groups)
+
+    # Every period gets every group: the allow-list is a parameter, so the
+    # expansion is bounded by its length, then resolved to tag ids.
+    names = F.array(*[F.lit(g) for g in groups])
+    group_rows = p.withColumn("parentTagName", F.explode(names)).join(group_dim, "parentTagName")
+
+    starts = p.select(F.col("start_iso").alias("startTime")).distinct()
+    events = sc.flatten_score_events(scores.join(starts, "startTime", "left_semi"),
+                                     carry=("tagId", "startTime", "endTime"))
+    by_start = sc.score_matrix(events, event_types)
+    by_start_end = sc.score_matrix(events, event_types, extra_keys=("endTime",))
+    measures = [c for c in HEAD_COLUMNS if c not in ("parentTagId", "parentTagName")]
+    weekly_rows = group_rows.where(~F.col("match_end")).join(
+        by_start.withColumnRenamed("startTime", "start_iso"), ["parentTagId", "start_iso"], "left")
+    range_rows = group_rows.where(F.col("match_end")).join(
+        by_start_end.withColumnRenamed("startTime", "start_iso").withColumnRenamed("endTime", "end_iso"),
+        ["parentTagId", "start_iso", "end_iso"], "left")
+    keep = [*PERIOD_KEY, "parentTagId", "parentTagName", *measures, *event_types]
+    group_scores = weekly_rows.select(*keep).unionByName(range_rows.select(*keep))
+
+    vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
+                                                    groups, no_group_label)
+    daily = daily_group_trips(trips, vehicle_groups, tz)
+    period_trips = (
+        period_days(p, tz).join(daily, "local_date")
+        .where(~(F.col("tail") & (F.col("local_date") == F.col("last_day"))))
+        .groupBy(*PERIOD_KEY, "parentTagName")
+        .agg(F.sum("assigned").cast("bigint").alias("viajesAsignados"),
+             F.sum("trips").cast("bigint").alias("totalViajes"))
+        .withColumn("proporcionAsignados", F.col("viajesAsignados") / F.col("totalViajes"))
+    )
+    return (
+        group_scores.join(period_trips, [*PERIOD_KEY, "parentTagName"], "left")
+        .withColumn("fecha_corte", T.fixed_cutoff(F.col("end_ts")))
+        .select(*PERIOD_KEY, *report_columns(event_types))
+    )
+
+
+def multi_period_report(spark: SparkSession, data_dir: str,
+                        groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:
+    """Report rows for every valid run request, tagged with its ``run_id``.
+
+    Requests for the same period share one computation; each request then
+    gets its own copy of that period's group rows.
+    """
+    t = FleetTables(spark, data_dir)
+    runs = periods_mod.run_periods(t.runs(), tz).where(F.col("valid"))
+    reports = build_period_reports(runs, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
+                                   tz=tz)
+    return runs.select("run_id", *PERIOD_KEY).join(reports, PERIOD_KEY).select(
+        "run_id", *report_columns(sc.FIXED_EVENT_TYPES))
