@@ -43,13 +43,15 @@ def report_columns(event_types: Sequence[str]) -> list[str]:
 def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores: DataFrame,
                  period: Period, groups: Sequence[str] = DEFAULT_GROUPS, match_end: bool = False,
                  event_types: Sequence[str] | None = None,
-                 no_group_label: str = NO_GROUP_LABEL) -> DataFrame:
+                 no_group_label: str = NO_GROUP_LABEL, trips_in_period: bool = False) -> DataFrame:
     """The report of one period from the four input tables.
 
     Score rows are those whose ``startTime`` is the period start in ISO UTC
     text (and, with ``match_end``, whose ``endTime`` is the period end); the
     equality is pushed into the Parquet scan.  Event columns are the types
-    found in those rows unless ``event_types`` fixes them.
+    found in those rows unless ``event_types`` fixes them.  With
+    ``trips_in_period`` the trips are taken as already belonging to the period
+    (trips fetched per period); otherwise they are selected by their start.
     """
     period_scores = scores.where(F.col("startTime") == period.start_iso)
     if match_end:
@@ -61,7 +63,8 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
 
     vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
                                                     groups, no_group_label)
-    ratios = tr.assignment_ratio(tr.trips_in_period(trips, period), vehicle_groups)
+    period_trips = trips if trips_in_period else tr.trips_in_period(trips, period)
+    ratios = tr.assignment_ratio(period_trips, vehicle_groups)
 
     return (
         ratios.join(group_scores, "parentTagName", "right")
