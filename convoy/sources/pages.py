@@ -53,9 +53,13 @@ def envelope(record: T.StructType, array: str = "data") -> T.StructType:
                          T.StructField("pagination", PAGINATION)])
 
 
+def _is_ok(resource: str):
+    return ((F.col("resource") == F.lit(resource)) & (F.col("status") == 200)
+            & F.col("body").isNotNull())
+
+
 def ok_pages(pages: DataFrame, resource: str) -> DataFrame:
-    return pages.where((F.col("resource") == F.lit(resource)) & (F.col("status") == 200)
-                       & F.col("body").isNotNull())
+    return pages.where(_is_ok(resource))
 
 
 def latest_landings(pages: DataFrame) -> DataFrame:
@@ -71,8 +75,12 @@ def latest_landings(pages: DataFrame) -> DataFrame:
 def _records(pages: DataFrame, resource: str, record: T.StructType, keep: list[str],
              array: str = "data", strict: bool = True) -> DataFrame:
     options = {"mode": "FAILFAST"} if strict else {}
+    # The parse repeats the page condition: the optimizer may evaluate the
+    # projection on rows the filter would drop (other resources' bodies),
+    # and a strict parse must only ever see this resource's pages.
     parsed = ok_pages(pages, resource).select(
-        *keep, F.from_json("body", envelope(record, array), options).alias("j"))
+        *keep, F.when(_is_ok(resource), F.from_json("body", envelope(record, array), options))
+        .alias("j"))
     return parsed.select(*keep, F.posexplode(f"j.{array}").alias("record_no", "r"))
 
 
