@@ -145,7 +145,10 @@ def restatement_merge(spark: SparkSession, data_dir: str, target: ReportTable,
     loaded = history.where(is_week_cutoff(F.col("fecha_corte"))).select(
         F.to_date("fecha_corte").alias("load_date")).distinct()
     t = FleetTables(spark, data_dir)
-    periods = _week_periods(spark, stale_weeks(t.trips(), loaded, grace_hours, tz), tz)
+    ensure_checkpoint_dir(spark)
+    # The stale weeks take a full scan of the trips; keep the few rows once
+    # for the three places that use them.
+    periods = _week_periods(spark, stale_weeks(t.trips(), loaded, grace_hours, tz), tz).checkpoint()
     types = _discover_types(t.scores(), periods)
     fresh = build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
                                  event_types=types, tz=tz).drop(*PERIOD_KEY)
