@@ -74,3 +74,50 @@ def report_from_pages(spark: SparkSession, data_dir: str, period_days=DEFAULT_PA
     trips = pg.scan_trip_pages(pages).where(in_period)
     return build_report(tags, vehicles, trips, scores, period, groups,
                         event_types=sc.FIXED_EVENT_TYPES, trips_in_period=True)
+
+
+def land_pages_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every page's latest landing once into typed tables under ``out_dir``.
+
+    Scores and trips are partitioned by the requested period; tags and
+    vehicles are single snapshots.  Writes use dynamic partition overwrite,
+    so a rerun replaces exactly the partitions it writes.  Failed or
+    unparsable pages go to ``quarantine``.  Returns, per resource and period,
+    the records written and the pages quarantined.
+    """
+    from convoy.session import new_work_dir
+
+    out = (out_dir or new_work_dir(spark, "landed-pages")).rstrip("/")
+    raw = _pages(spark, data_dir)
+    latest = pg.latest_landings(raw)
+    period_key = F.coalesce(T.iso_utc(F.col("period_start")), F.lit("none"))
+    tables = {
+        "scores": pg.scan_score_pages(latest),
+        "tags": pg.scan_tag_pages(latest).withColumn("period_start", F.lit(None).cast("timestamp")),
+        "vehicles": pg.scan_vehicle_pages(latest).withColumn("period_start",
+                                                             F.lit(None).cast("timestamp")),
+        "trips": pg.scan_trip_pages(latest),
+    }
+    for name, df in tables.items():
+        (df.withColumn("period", period_key).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period")
+         .parquet(f"{out}/{name}"))
+    pg.page_fetch_errors(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+
+    written = None
+    for name in tables:
+        counts = spark.read.parquet(f"{out}/{name}").groupBy("period_start").agg(
+            F.count(F.lit(1)).alias("records")).withColumn("resource", F.lit(name))
+        written = counts if written is None else written.unionByName(counts)
+    bad = spark.read.parquet(f"{out}/quarantine").groupBy("resource", "period_start").agg(
+        F.count(F.lit(1)).alias("quarantined_pages"))
+    keys = raw.select("resource", "period_start").distinct()
+    result = keys.join(written, [keys["resource"] == written["resource"],
+                                 keys["period_start"].eqNullSafe(written["period_start"])],
+                       "left").select(keys["resource"], keys["period_start"], "records")
+    result = result.join(bad, [result["resource"] == bad["resource"],
+                               result["period_start"].eqNullSafe(bad["period_start"])],
+                         "left").select(result["resource"], result["period_start"],
+                F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                F.coalesce("quarantined_pages", F.lit(0)).cast("bigint").alias("quarantined_pages"))
+    return result

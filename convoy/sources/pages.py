@@ -65,9 +65,11 @@ def ok_pages(pages: DataFrame, resource: str) -> DataFrame:
 def latest_landings(pages: DataFrame) -> DataFrame:
     """One landing per page: the latest ``fetched_at``, then the largest ``page_id``.
 
-    A page is identified by resource, request key, page number and cursor.
+    A page is identified by resource, request key, requested period, page
+    number and cursor: trip requests of one vehicle for different periods
+    share a request key and are different pages.
     """
-    w = Window.partitionBy("resource", "request_key", "page_no", "cursor").orderBy(
+    w = Window.partitionBy("resource", "request_key", "period_start", "page_no", "cursor").orderBy(
         F.desc("fetched_at"), F.desc("page_id"))
     return pages.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
