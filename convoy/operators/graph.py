@@ -1,11 +1,9 @@
 """Graph walks on DataFrames: tag-tree ancestry and connected components.
 
-Both are iterative joins.  Each round's result is checkpointed to the
-shared checkpoint folder, which cuts the lineage (so a lost executor only
-recomputes one round) and keeps plans small.  The loops stop on their own:
-ancestry by pointer doubling needs about log2(depth) rounds, components by
-min-label propagation with label jumping converge in a few rounds more than
-log of the component diameter.
+Both are iterative joins.  Each round's result is written to the shared
+checkpoint folder, which cuts the lineage (so a lost executor only recomputes
+one round) and keeps plans small.  The loops stop on their own: both need
+about as many rounds as the log of the longest path.
 """
 
 from __future__ import annotations
@@ -13,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.session import ensure_checkpoint_dir
+from convoy.session import ensure_checkpoint_dir, remove_scratch, write_scratch
 
 OK, MISSING_PARENT, CYCLE = "ok", "missing_parent", "cycle"
 
 
-def walk_to_roots(tags: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_to_roots(tags: DataFrame) -> DataFrame:
     """Every tag's walk up its ``parentTagId`` chain.
 
     Returns ``tagId``, ``status`` (``ok``, ``missing_parent`` or ``cycle``),
@@ -34,7 +32,7 @@ def walk_to_roots(tags: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("cur").isNull(), F.lit(OK)).alias("status"),
         F.when(F.col("cur").isNull(), F.col("tagId")).alias("root_id"),
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         active = state.where(F.col("status").isNull())
         if active.isEmpty():
             return state.drop("cur")
@@ -53,32 +51,41 @@ def walk_to_roots(tags: DataFrame, max_rounds: int = 64) -> DataFrame:
             status.alias("status"),
             F.when(status == F.lit(OK), F.col("b_root")).alias("root_id"))
         state = state.where(F.col("status").isNotNull()).unionByName(moved).checkpoint()
-    raise RuntimeError(f"tag walk did not finish in {max_rounds} rounds")
 
 
-def components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph given as distinct ``(left, right)`` edges.
-
-    Returns ``right`` nodes with ``label``: the smallest ``right`` id of their
-    component.  Left nodes take the smallest label of their right neighbours.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels = edges.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
-    for _ in range(max_rounds):
-        lefts = edges.join(labels, right).groupBy(left).agg(F.min("label").alias("l_label"))
-        spread = edges.join(lefts, left).groupBy(right).agg(F.min("l_label").alias("label"))
-        # Label jumping: take the label of your label, halving chains per round.
-        jump = labels.select(F.col(right).alias("label"), F.col("label").alias("label2"))
-        new = spread.join(jump, "label", "left").select(
-            right, F.least("label", F.coalesce("label2", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), right).where(
-            F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph given as ``(left, right)`` edges.
 
+    Returns one row per node that has an edge: ``node`` and ``component``, the
+    smallest node of its component.  Both columns must share one orderable
+    type; edges with a NULL end are left out and loops keep their node.
 
-def left_labels(edges: DataFrame, labels: DataFrame, left: str, right: str) -> DataFrame:
-    return edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
+    Each round links every node's larger neighbours, then its smaller ones, to
+    the smallest node it knows.  Long chains fold up in about log(length)
+    rounds, and the edge list never grows, whatever the size of a hub.
+    """
+    spark = edges.sparkSession
+    given = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    links, path = write_scratch(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
+                                "components")
+    loops = links.where("u = v").select("u", "v")
+    first, state = path, None
+    while True:
+        both = links.where("u != v").unionByName(links.where("u != v").select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").select(F.explode(F.array(
+            F.struct(F.col("u"), F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v"))))
+            .alias("e")).select("e.*").where("u != v").distinct()
+        links, new = write_scratch(small, "components")
+        if path != first:
+            remove_scratch(spark, path)
+        path = new
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("v").alias("u"), "v").unionByName(loops).distinct()
+    lone = roots.join(links.select("u"), "u", "left_anti")
+    return links.unionByName(lone).select(F.col("u").alias("node"), F.col("v").alias("component"))

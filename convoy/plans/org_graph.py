@@ -79,13 +79,11 @@ def driver_vehicle_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     edge list takes part in the rounds.
     """
     trips = FleetTables(spark, data_dir).trips().where(is_real_driver(F.col("driverId")))
-    edges = trips.select("driverId", "vehicleId").distinct()
-    vehicles = graph.components(edges, "driverId", "vehicleId")
-    drivers = graph.left_labels(edges, vehicles, "driverId", "vehicleId")
-    nodes = vehicles.select(F.lit("vehicle").alias("node_type"), F.col("vehicleId").alias("node_id"),
-                            F.col("label").alias("pool_id")).unionByName(
-        drivers.select(F.lit("driver").alias("node_type"), F.col("driverId").alias("node_id"),
-                       F.col("label").alias("pool_id")))
+    edges = trips.select(F.struct(F.lit("driver").alias("node_type"), F.col("driverId").alias("node_id")).alias("driver"),
+                         F.struct(F.lit("vehicle").alias("node_type"), F.col("vehicleId").alias("node_id")).alias("vehicle"))
+    linked = graph.components(edges.where("vehicle.node_id IS NOT NULL").distinct(), "driver", "vehicle")
+    pools = linked.where("node.node_type = 'vehicle'").groupBy("component").agg(F.min("node.node_id").alias("pool_id"))
+    nodes = linked.join(pools, "component").select("node.node_type", "node.node_id", "pool_id")
     sizes = nodes.groupBy("pool_id").agg(
         F.sum((F.col("node_type") == "vehicle").cast("int")).cast("bigint").alias("pool_vehicles"),
         F.sum((F.col("node_type") == "driver").cast("int")).cast("bigint").alias("pool_drivers"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="convoy-checkpoint-")
     spark.conf.set(CHECKPOINT_CONF, root)
@@ -63,6 +63,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_scratch(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` written to a fresh shared folder and read back, with the folder's path.
+
+    Cuts the lineage like a checkpoint: later stages survive lost executors
+    without repeating the work, and can prune columns.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_scratch`` made in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point Spark at the shared root."""
     root = checkpoint_root(spark)

@@ -15,11 +15,21 @@ def test_walk_statuses(spark):
     assert got["m"].status == "missing_parent" and got["m"].root_id is None
 
 
-def test_components(spark):
-    edges = spark.createDataFrame(
-        [("d1", "v3"), ("d1", "v2"), ("d2", "v2"), ("d2", "v9"), ("d3", "v5"), ("d4", "v5"),
-         ("d5", "v7"), ("d5", "v8"), ("d6", "v8"), ("d6", "v6")],
-        "driverId string, vehicleId string")
-    got = {r.vehicleId: r.label for r in graph.components(edges, "driverId", "vehicleId").collect()}
-    assert got == {"v2": "v2", "v3": "v2", "v9": "v2", "v5": "v5", "v6": "v6", "v7": "v6",
-                   "v8": "v6"}
+def labels(spark, pairs):
+    edges = spark.createDataFrame(pairs, "a long, b long")
+    return {r.node: r.component for r in graph.components(edges, "a", "b").collect()}
+
+
+def test_components_of_small_graphs(spark):
+    assert labels(spark, [(3, 1), (2, 3), (9, 8), (7, 7), (5, 6), (5, 6), (None, 4)]) == {
+        1: 1, 2: 1, 3: 1, 8: 8, 9: 8, 7: 7, 5: 5, 6: 5}
+    assert labels(spark, []) == {}
+
+
+def test_long_chain_closes_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    write = graph.write_scratch
+    monkeypatch.setattr(graph, "write_scratch", lambda df, why: rounds.append(why) or write(df, why))
+    chain = [(1, 500)] + [(i + 1, i) for i in range(2, 500)]
+    assert set(labels(spark, chain).values()) == {1}
+    assert len(rounds) <= 20
