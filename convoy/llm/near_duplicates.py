@@ -37,7 +37,7 @@ SKETCH_SYMBOLS = 64
 #: Sketches further apart than this belong to sets of similarity under 0.85, but for some three pairs in a million.
 SKETCH_DISTANCE = 23
 #: Nodes compared with each other in one step of a task.
-BLOCK = 2048
+BLOCK = 4096
 _FACTORS = np.random.default_rng(711).integers(0, 2**63, SKETCH_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NIBBLES = np.array([(x & 15 > 0) + (x >> 4 > 0) for x in range(256)], np.uint8)
 
@@ -109,9 +109,9 @@ def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def lowest_linked(linked: np.ndarray) -> np.ndarray:
     """The smallest position reachable from each row of a symmetric link matrix with a true diagonal."""
-    labels = np.arange(len(linked))
+    labels = np.arange(len(linked), dtype=np.int32)
     while True:
-        new = np.where(linked, labels[None, :], len(linked)).min(1)
+        new = np.where(linked, labels[None, :], np.int32(len(linked))).min(1)
         new = np.minimum(new, new[new])
         if (new == labels).all():
             return labels
@@ -172,7 +172,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     _, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner, shared = np.repeat(np.arange(len(sets)), sizes), count[item] > 1
     owner, item = owner[shared], np.unique(item[shared], return_inverse=True)[1]
-    total = np.diag(np.array(sizes, np.float64))
+    total = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(item, kind="stable")
     owner, item = owner[order], item[order]
     width = 2048
@@ -251,7 +251,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     parts = sets.select(F.explode("part").alias("p"), "loose", "node", "sets").select(
         F.xxhash64("loose", "p.i", "p.j").alias("part"), "node", "sets")
     links = _by_group(parts, ["part"], partial(_exact_links, percent=min_percent), "a binary, b binary")
-    linked = components(links, "a", "b")
+    if sizes.where("parts > 1").isEmpty():  # each task saw whole groups: its links are stars already
+        linked = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    else:
+        linked = components(links, "a", "b")
     named = nodes.select("node", "first_id").join(linked, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
