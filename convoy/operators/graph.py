@@ -68,12 +68,12 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
     given = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
     links, path = write_scratch(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
                                 "components")
-    loops = links.where("u = v").select("u", "v")
-    first, state = path, None
+    loops, first = links.where("u = v").select("u", "v"), path
+    links = links.where("u != v")
     while True:
-        both = links.where("u != v").unionByName(links.where("u != v").select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        # A node's larger neighbours move to the smallest it knows, then its smaller ones do.
+        above = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("low"))
+        large = links.join(above, "v", "left").select("u", F.coalesce("low", "v").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v"))))
@@ -82,10 +82,11 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
         if path != first:
             remove_scratch(spark, path)
         path = new
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("n"), F.lit(1).alias("up")),
+                                              F.struct(F.col("v").alias("n"), F.lit(0).alias("up")))).alias("e"))
+        ups = F.sum("e.up")
+        if ends.groupBy("e.n").agg(ups.alias("up"), F.count("*").alias("all")).where("up > 1 OR up = 1 AND all > 1").isEmpty():
+            break  # every node points straight at its component's smallest
     roots = links.select(F.col("v").alias("u"), "v").unionByName(loops).distinct()
     lone = roots.join(links.select("u"), "u", "left_anti")
     return links.unionByName(lone).select(F.col("u").alias("node"), F.col("v").alias("component"))
