@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from convoy.llm.near_duplicates import near_duplicates
+from convoy.llm.nearest import top_inner_products
+from convoy.llm.source_mix import mix_sources
 from convoy.llm.token_counts import count_tokens
+from convoy.llm.web_archive import archive_pages
+from convoy.session import new_work_dir
 from convoy.sources.tables import read_table
 
 
@@ -20,3 +25,22 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | N
     """Every document's token count under a word-end BPE vocabulary (``word_bpe_49k.json`` in TOKENIZER_DIR)."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return count_tokens(read_table(spark, data_dir, "documents"), path)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best neighbours of every twentieth vector, by the inner product of vectors in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = ~F.exists("x", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = vectors.where(F.col("x").isNotNull() & finite).select("vec_id", F.transform("x", lambda x: F.floor(64 * x)).alias("embedding"))
+    return top_inner_products(steps, F.col("vec_id") % 20 == 0)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from deduplicated archives in a fresh shared folder."""
+    records = archive_pages(read_table(spark, data_dir, "pages"), new_work_dir(spark, "archives"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
