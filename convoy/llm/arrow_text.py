@@ -14,12 +14,15 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All ASCII but letters and digits.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20231).integers(1, 2**63, 256, dtype=np.uint64)
+_LOWER_CODES = _BYTE_CODES[LOWER]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_BLOCK = 1 << 20
+_BLOCK, _GROUP = 1 << 20, 1 << 17
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -73,42 +76,65 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _blocks(text: np.ndarray) -> Iterator[np.ndarray]:
-    """The text in pieces of about a megabyte, cut at white space only."""
-    start = 0
-    while len(text) - start > _BLOCK:
-        end = start + _BLOCK
-        while end < len(text):
-            spaces = np.flatnonzero(SPACE[text[end:end + _BLOCK]])
-            if len(spaces):
-                end += int(spaces[0])
-                break
+def _runs(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run of bytes outside ``gaps``; runs also end at each of ``cuts``."""
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = gaps[data]
+    first, last = ~gap[1:] & gap[:-1], gap[1:] & ~gap[:-1]
+    inner = cuts[(cuts > 0) & (cuts < len(data))]
+    inner = inner[~gap[inner] & ~gap[inner + 1]]
+    first[inner] = last[inner] = True
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+    powers, inverse = _power_tables(max(len(data) + 1, 1 << 18))
+    sums = np.empty(len(data) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * powers[:len(data)], out=sums[1:])
+    return starts, mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(text: np.ndarray, gaps: np.ndarray = SPACE, lower: bool = True) -> np.ndarray:
+    """One 64-bit hash for each run of bytes outside ``gaps`` (ASCII white space), in order.
+
+    Long texts are cut at gaps into pieces of about a megabyte.
+    """
+    found, start = [], 0
+    while start < len(text):
+        end = min(len(text), start + _BLOCK)
+        while end < len(text) and not len(after := np.flatnonzero(gaps[text[end:end + _BLOCK]])):
             end = min(len(text), end + _BLOCK)
-        yield text[start:end]
+        end += int(after[0]) if end < len(text) else 0
+        found.append(_runs(text[start:end], np.zeros(0, int), gaps, lower)[1])
         start = end
-    yield text[start:]
-
-
-def word_hashes(text: np.ndarray, lower: bool = True) -> np.ndarray:
-    """One 64-bit hash for each run of bytes other than ASCII white space, in order."""
-    found = []
-    for part in _blocks(text):
-        if not len(part):
-            continue
-        gap = np.ones(len(part) + 2, bool)
-        gap[1:-1] = SPACE[part]
-        edges = np.flatnonzero(gap[1:] != gap[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            continue
-        powers, inverse = _power_tables(max(len(part) + 1, 1 << 14))
-        sums = np.empty(len(part) + 1, np.uint64)
-        sums[0] = 0
-        np.cumsum(_BYTE_CODES[LOWER[part] if lower else part] * powers[:len(part)], out=sums[1:])
-        found.append(mixed((sums[ends] - sums[starts]) * inverse[starts]))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def hashed_rows(column: pa.Array, gaps: np.ndarray = SPACE, lower: bool = True) -> Iterator[np.ndarray | None]:
+    """``word_hashes`` of each value, or None for null; short neighbours are hashed in one go."""
+    waiting: list[np.ndarray | None] = []
+    size = 0
+
+    def flush() -> Iterator[np.ndarray | None]:
+        ends = np.cumsum([0 if x is None else len(x) for x in waiting])
+        data = np.concatenate([x for x in waiting if x is not None] or [np.zeros(0, np.uint8)])
+        starts, hashes = _runs(data, ends[:-1], gaps, lower)
+        places = np.searchsorted(starts, ends)
+        for x, i, j in zip(waiting, [0, *places], places):
+            yield None if x is None else hashes[i:j]
+
+    for text in byte_rows(column):
+        long = text is not None and len(text) > _GROUP
+        if waiting and (long or size > _GROUP):
+            yield from flush()
+            waiting, size = [], 0
+        if long:
+            yield word_hashes(text, gaps, lower)
+        else:
+            waiting.append(text)
+            size += 0 if text is None else len(text)
+    if waiting:
+        yield from flush()
+
+
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every run of ``n`` words; of the whole sequence if it is shorter; none without words."""
     if not len(words):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.arrow_text import byte_rows, column_matrix, matrix_column, mixed, shingle_hashes, word_hashes
+from convoy.llm.arrow_text import byte_rows, column_matrix, hashed_rows, matrix_column, mixed, shingle_hashes
 from convoy.operators.graph import components
 from convoy.session import write_scratch
 
@@ -42,9 +42,10 @@ _FACTORS = np.random.default_rng(711).integers(0, 2**63, SKETCH_SYMBOLS, dtype=n
 _NIBBLES = np.array([(x & 15 > 0) + (x >> 4 > 0) for x in range(256)], np.uint8)
 
 
-def shingle_set(text: np.ndarray | None, words: int) -> np.ndarray:
-    """The sorted, distinct shingle hashes of a UTF-8 text; ASCII letters compare without case."""
-    return np.unique(shingle_hashes(word_hashes(text), words)) if text is not None else np.zeros(0, np.uint64)
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """Each text's sorted, distinct shingle hashes; ASCII letters compare without case."""
+    for hashes in hashed_rows(texts):
+        yield np.unique(shingle_hashes(hashes, words)) if hashes is not None else np.zeros(0, np.uint64)
 
 
 def set_name(shingles: np.ndarray) -> np.ndarray:
@@ -72,8 +73,7 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _described(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, sketches, keys, sizes = [], [], [], []
-        for text in byte_rows(batch.column(1)):
-            s = shingle_set(text, words)
+        for s in shingle_sets(batch.column(1), words):
             sizes.append(len(s))
             names.append(set_name(s))
             k, sketch = signature(s)
@@ -157,8 +157,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
     """The full shingle sets of the texts that stand for their node."""
     for batch in batches:
         keep, sets = [], []
-        for i, (text, node) in enumerate(zip(byte_rows(batch.column(3)), batch.column(2).to_pylist())):
-            s = shingle_set(text, words)
+        for i, (s, node) in enumerate(zip(shingle_sets(batch.column(3), words), batch.column(2).to_pylist())):
             if set_name(s).tobytes() == node:
                 keep.append(i)
                 sets.append(s.tobytes())

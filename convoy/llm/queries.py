@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoy.llm import language_id, quality
+from convoy.llm.decontamination import contaminated
 from convoy.llm.near_duplicates import near_duplicates
 from convoy.llm.nearest import top_inner_products
 from convoy.llm.source_mix import mix_sources
@@ -44,3 +46,28 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record as read back from deduplicated archives in a fresh shared folder."""
     records = archive_pages(read_table(spark, data_dir, "pages"), new_work_dir(spark, "archives"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents that name theirs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+    model = language_id.train(docs.where(fold != 0))
+    found = language_id.predict(docs.select("doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")  # contradictory labels don't count
+    labelled = docs.where(fold != 2).join(labels.hint("shuffle_hash"), "doc_id").select("text", (F.col("high") == 1).alias("good"))
+    found = quality.score(docs.withColumn("held_out", F.coalesce(fold == 2, F.lit(False))), quality.train(labelled))
+    return found.select("doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
