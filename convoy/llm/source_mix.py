@@ -49,16 +49,15 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     """
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))) - 1
     weighed = sources.withColumn("_weight", F.element_at(F.array(*map(F.lit, map(float, weights))), rank % len(weights) + 1))
-    # The final level is where the sources that stop at their limit are those with the lowest limit per weight.
+    # With the sources in order of limit per weight, taking the first k out at their limits leaves the others a level.
+    # It rises while the next source is over its limit and falls after that, so the highest one is where nobody is.
     cap = most * F.col("source_size")
     order = Window.partitionBy(F.lit(0)).orderBy(cap / F.col("_weight"), F.asc_nulls_last("source"))
     before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     total = share * F.sum("source_size").over(Window.partitionBy(F.lit(0)))
     level = (total - F.coalesce(F.sum(cap).over(before), F.lit(0.0))) / F.sum("_weight").over(rest)
-    fits = F.when(level * F.col("_weight") <= cap * (1 + 1e-12), level)
-    found = weighed.withColumn("_fits", fits)
-    return found.withColumn("target", F.least(cap, F.coalesce(
-        F.min("_fits").over(Window.partitionBy(F.lit(0))) * F.col("_weight"), cap))).drop("_fits", "_weight")
+    return weighed.withColumn("_level", level).withColumn("target", F.least(
+        cap, F.max("_level").over(Window.partitionBy(F.lit(0))) * F.col("_weight"))).drop("_level", "_weight")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,

@@ -35,6 +35,14 @@ def filled(sizes, weights):
     return target
 
 
+def test_targets_equal_resharing(spark):
+    rng = random.Random(3)
+    for sizes in ([100 + i for i in range(21)], [0, 5, 900], [7], [0, 0], [rng.randrange(10**6) for _ in range(40)]):
+        rows = spark.createDataFrame([(f"s{i:03}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        got = [r.target for r in sm.source_targets(rows, (5, 2, 1), 1.5, 2).orderBy("source").collect()]
+        assert got == pytest.approx(filled(sizes, [(5, 2, 1)[i % 3] for i in range(len(sizes))]))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     names = ["a", "b", "é", "z", None, "B", "empty"]
