@@ -9,8 +9,8 @@ plan; nothing is gathered on the driver.
 Layout:
 
 * ``convoy.functions``  column expressions (periods, trip parsing, units)
-* ``convoy.sources``    table readers, raw page scanners, the HTTP fetcher,
-                        and the report-table sink
+* ``convoy.sources``    table readers, raw page scanners and the
+                        report-table sink
 * ``convoy.operators``  DataFrame -> DataFrame building blocks
 * ``convoy.plans``      the jobs: reports, loads, analytics, data quality
 * ``convoy.streaming``  Structured Streaming versions of the landing jobs

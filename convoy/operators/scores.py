@@ -121,6 +121,15 @@ def score_matrix(events: DataFrame, event_types: Sequence[str],
     return typed.groupBy(*keys).agg(*aggs)
 
 
+def event_free_scores(scores: DataFrame) -> DataFrame:
+    """The distinct measures of score rows without a typed behaviour or a ``maxSpeed`` entry, keyed like the matrix."""
+    no_event = ~F.exists(_event_array(), lambda e: e["evento"].isNotNull())
+    return scores.where(no_event).select(
+        F.col("tagId").alias("parentTagId"), "startTime", F.col("tagScore").cast("double").alias("parentTagScore"),
+        hours_3dp(F.col("driveTimeMilliseconds")).alias("DriveDistanceHours"),
+        km_3dp(F.col("driveDistanceMeters")).alias("DriveDistanceKilometers")).distinct()
+
+
 def groups_with_scores(matrix: DataFrame, group_dim: DataFrame) -> DataFrame:
     """Every group with its own score-matrix rows; groups without scores keep one NULL row.
 

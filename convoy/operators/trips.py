@@ -17,8 +17,15 @@ from convoy.functions.trips import assigned_flag, epoch_ms
 
 
 def trips_in_period(trips: DataFrame, period: Period) -> DataFrame:
-    """Trip rows whose parsed start lies within the period, bounds included."""
-    start = epoch_ms(F.col("startMs"))
+    """Trip rows whose parsed start lies within the period, bounds included.
+
+    Between bounds of equally many digits, numbers sort like their text.  That
+    wider range on the text lets the Parquet scan skip what other periods hold;
+    texts under "1" stay in, as they may have leading zeros.
+    """
+    start, low, high = epoch_ms(F.col("startMs")), str(period.start_ms), str(period.end_ms)
+    if len(low) == len(high):
+        trips = trips.where(F.col("startMs").between(low, f"{high}.0") | (F.col("startMs") < "1"))
     return trips.where(start.between(period.start_ms, period.end_ms))
 
 

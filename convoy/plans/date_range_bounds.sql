@@ -1,4 +1,4 @@
--- Inclusive local bounds of every range request, NULL for impossible dates.
+-- Inclusive local bounds of every range request, both NULL if either date is missing or impossible.
 WITH r AS (
   SELECT *, CAST(timezone('America/Mexico_City', as_of) AS DATE) AS today,
          TRY_CAST(printf('%04d-%02d-%02d', ano_i, mes_i, dia_i) AS DATE) AS di,
@@ -9,10 +9,10 @@ WITH r AS (
 ), p AS (
   SELECT run_id, kind, as_of,
     CASE WHEN kind = 'weekly' THEN make_timestamptz(year(wk), month(wk), day(wk), 0, 0, 0, 'America/Mexico_City')
-         WHEN kind = 'range' AND di IS NOT NULL THEN make_timestamptz(year(di), month(di), day(di), 0, 0, 0, 'America/Mexico_City')
+         WHEN kind = 'range' AND di IS NOT NULL AND df IS NOT NULL THEN make_timestamptz(year(di), month(di), day(di), 0, 0, 0, 'America/Mexico_City')
     END AS start_ts,
     CASE WHEN kind = 'weekly' THEN make_timestamptz(year(wk + 6), month(wk + 6), day(wk + 6), 23, 59, 59, 'America/Mexico_City')
-         WHEN kind = 'range' AND df IS NOT NULL THEN make_timestamptz(year(df), month(df), day(df), 23, 59, 59, 'America/Mexico_City')
+         WHEN kind = 'range' AND di IS NOT NULL AND df IS NOT NULL THEN make_timestamptz(year(df), month(df), day(df), 23, 59, 59, 'America/Mexico_City')
     END AS end_ts
   FROM d
 )

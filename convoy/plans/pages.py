@@ -12,6 +12,8 @@ from convoy.functions import time as T
 from convoy.functions.time import Period
 from convoy.operators import scores as sc
 from convoy.plans.report import build_report
+from convoy.plans import history, parts
+from convoy.session import new_work_dir
 from convoy.settings import DEFAULT_GROUPS, LOCAL_TZ
 from convoy.sources import pages as pg
 from convoy.sources.tables import FleetTables
@@ -38,8 +40,17 @@ def scan_vehicle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.scan_vehicle_pages(_pages(spark, data_dir))
 
 
-def scan_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed per-vehicle trips responses as trip rows; bad pages are left out."""
+def _quarantined(pages: DataFrame, path: str | None) -> None:
+    pg.trip_page_quarantine(pages).write.mode("overwrite").parquet(
+        path or new_work_dir(pages.sparkSession, "trip-pages-quarantined"))
+
+
+def scan_trip_pages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Landed per-vehicle trips responses as trip rows.
+
+    Failed and unparsable pages are written to ``quarantine_path``, by default a fresh shared folder.
+    """
+    _quarantined(_pages(spark, data_dir), quarantine_path)
     return pg.scan_trip_pages(_pages(spark, data_dir))
 
 
@@ -54,16 +65,20 @@ def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_from_pages(spark: SparkSession, data_dir: str, period_days=DEFAULT_PAGES_WEEK,
-                      groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:
+                      groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ,
+                      errors_path: str | None = None) -> DataFrame:
     """The weekly report built straight from landed pages instead of flat tables.
 
     Each page counts once (its latest landing).  Score and trip pages are
     those requested for the period; trips belong to their request's period
-    and vehicle, whatever their payload says.
+    and vehicle, whatever their payload says.  The period's failed and
+    unparsable trip pages are written to ``errors_path``, by default a fresh
+    shared folder.
     """
     period = Period(period_days[0], period_days[1], tz)
     pages = pg.latest_landings(_pages(spark, data_dir))
     in_period = F.col("period_start") == period.start_ts
+    _quarantined(pages.where(in_period), errors_path)
     tags = pg.scan_tag_pages(pages).select(F.col("tagId").alias("id"), F.col("tagName").alias("name"),
                                            "parentTagId")
     vehicles = pg.scan_vehicle_pages(pages).select("id", "name", "tags")
@@ -85,8 +100,6 @@ def land_pages_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     unparsable pages go to ``quarantine``.  Returns, per resource and period,
     the records written and the pages quarantined.
     """
-    from convoy.session import new_work_dir
-
     out = (out_dir or new_work_dir(spark, "landed-pages")).rstrip("/")
     raw = _pages(spark, data_dir)
     latest = pg.latest_landings(raw)
@@ -102,14 +115,16 @@ def land_pages_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         (df.withColumn("period", period_key).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("period")
          .parquet(f"{out}/{name}"))
-    pg.page_fetch_errors(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    errors = pg.page_fetch_errors(raw)
+    (errors.withColumn("period", period_key).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(f"{out}/quarantine"))
 
     written = None
     for name in tables:
-        counts = spark.read.parquet(f"{out}/{name}").groupBy("period_start").agg(
+        counts = spark.read.schema(tables[name].schema).parquet(f"{out}/{name}").groupBy("period_start").agg(
             F.count(F.lit(1)).alias("records")).withColumn("resource", F.lit(name))
         written = counts if written is None else written.unionByName(counts)
-    bad = spark.read.parquet(f"{out}/quarantine").groupBy("resource", "period_start").agg(
+    bad = spark.read.schema(errors.schema).parquet(f"{out}/quarantine").groupBy("resource", "period_start").agg(
         F.count(F.lit(1)).alias("quarantined_pages"))
     keys = raw.select("resource", "period_start").distinct()
     result = keys.join(written, [keys["resource"] == written["resource"],
@@ -121,3 +136,23 @@ def land_pages_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None
                 F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                 F.coalesce("quarantined_pages", F.lit(0)).cast("bigint").alias("quarantined_pages"))
     return result
+
+
+def pending_trip_requests(spark: SparkSession, data_dir: str, groups: Sequence[str] = DEFAULT_GROUPS,
+                          tz: str = LOCAL_TZ) -> DataFrame:
+    """For every period not yet loaded and every attributed vehicle, whether its trips have landed.
+
+    One row per period and vehicle, with the bounds to request in epoch
+    milliseconds: ``landed`` if any answer is good, ``failed`` if all are bad,
+    else ``never requested``.  The pairs are the result; landings are summed
+    before they meet them.
+    """
+    periods = history.skip_loaded_periods(spark, data_dir, tz).select("run_id", "period_start", "period_end")
+    vehicles = parts.vehicle_group_attribution(spark, data_dir, groups).select("vehicleId").distinct()
+    landings = pg.trip_page_problems(_pages(spark, data_dir)).groupBy(
+        F.col("request_key").alias("vehicleId"), "period_start", "period_end").agg(
+        F.bool_or(F.col("reason").isNull()).alias("good"), F.sum("attempts").cast("bigint").alias("attempts"))
+    state = F.when(F.col("good"), "landed").when(F.col("good").isNotNull(), "failed").otherwise("never requested")
+    return periods.crossJoin(vehicles).join(landings, ["vehicleId", "period_start", "period_end"], "left").select(
+        "run_id", "vehicleId", F.unix_millis("period_start").alias("start_ms"), F.unix_millis("period_end").alias("end_ms"),
+        state.alias("state"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))

@@ -30,9 +30,10 @@ def run_periods(runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
                                             F.col("dia_f"), F.col("mes_f"), F.col("ano_f"), tz)
     is_weekly = F.col("kind") == F.lit(WEEKLY)
     is_range = F.col("kind") == F.lit(RANGE)
+    whole = is_range & range_start.isNotNull() & range_end.isNotNull()
     return (
-        runs.withColumn("start_ts", F.when(is_weekly, week_start).when(is_range, range_start))
-        .withColumn("end_ts", F.when(is_weekly, week_end).when(is_range, range_end))
+        runs.withColumn("start_ts", F.when(is_weekly, week_start).when(whole, range_start))
+        .withColumn("end_ts", F.when(is_weekly, week_end).when(whole, range_end))
         .withColumn("valid", F.coalesce(F.col("start_ts") <= F.col("end_ts"), F.lit(False)))
         .withColumn("match_end", is_range)
     )

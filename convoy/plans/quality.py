@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from convoy.functions.trips import epoch_ms
 from convoy.operators import dimensions as dims
+from convoy.session import new_work_dir
 from convoy.settings import DEFAULT_GROUPS
 from convoy.sources.tables import FleetTables
 
@@ -49,11 +50,11 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
 def trip_dedup(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Repeated and re-landed trip rows collapsed to one row per trip.
 
-    With ``out_path`` the result is written there as a Parquet table and read back.
+    The result is written as a Parquet table to ``out_path``, by default a fresh
+    shared folder, and read back.
     """
+    out_path = out_path or new_work_dir(spark, "trips-deduplicated")
     result = dedup_trips(FleetTables(spark, data_dir).trips())
-    if out_path is None:
-        return result
     result.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -76,18 +77,19 @@ def trip_problems(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def trip_validation(spark: SparkSession, data_dir: str, clean_path: str | None = None,
                     quarantine_path: str | None = None) -> DataFrame:
-    """Quarantined trip rows, one per row and problem; clean rows go to ``clean_path``."""
+    """Quarantined trip rows, one per row and problem, as written to ``quarantine_path``.
+
+    Rows without a problem go to ``clean_path``.  Both default to fresh shared folders.
+    """
+    clean_path = clean_path or new_work_dir(spark, "trips-clean")
+    quarantine_path = quarantine_path or new_work_dir(spark, "trips-quarantined")
     t = FleetTables(spark, data_dir)
     checked = trip_problems(t.trips(), t.vehicles())
     quarantine = checked.select("vehicleId", "startMs", "endMs", "driverId", "landedAt",
                                 F.explode("reasons").alias("reason"))
-    if clean_path is not None:
-        (checked.where(F.size("reasons") == 0).drop("reasons")
-         .write.mode("overwrite").parquet(clean_path))
-    if quarantine_path is not None:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    return quarantine
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:

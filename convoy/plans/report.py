@@ -43,7 +43,8 @@ def report_columns(event_types: Sequence[str]) -> list[str]:
 def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores: DataFrame,
                  period: Period, groups: Sequence[str] = DEFAULT_GROUPS, match_end: bool = False,
                  event_types: Sequence[str] | None = None,
-                 no_group_label: str = NO_GROUP_LABEL, trips_in_period: bool = False) -> DataFrame:
+                 no_group_label: str = NO_GROUP_LABEL, trips_in_period: bool = False,
+                 keep_event_free: bool = False) -> DataFrame:
     """The report of one period from the four input tables.
 
     Score rows are those whose ``startTime`` is the period start in ISO UTC
@@ -52,6 +53,7 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
     found in those rows unless ``event_types`` fixes them.  With
     ``trips_in_period`` the trips are taken as already belonging to the period
     (trips fetched per period); otherwise they are selected by their start.
+    Score rows without an event are left out unless ``keep_event_free``.
     """
     period_scores = scores.where(F.col("startTime") == period.start_iso)
     if match_end:
@@ -59,7 +61,10 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
     events = sc.flatten_score_events(period_scores)
     types = list(event_types) if event_types is not None else sc.discover_event_types(events)
     group_dim = dims.group_dimension(tags, groups)
-    group_scores = sc.groups_with_scores(sc.score_matrix(events, types), group_dim)
+    matrix = sc.score_matrix(events, types)
+    if keep_event_free:
+        matrix = matrix.unionByName(sc.event_free_scores(period_scores), allowMissingColumns=True)
+    group_scores = sc.groups_with_scores(matrix, group_dim)
 
     vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
                                                     groups, no_group_label)

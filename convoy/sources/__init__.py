@@ -1 +1 @@
-"""Readers and writers: landed tables, raw API pages, the fetcher, the report table."""
+"""Readers and writers: landed tables, raw API pages, the report table."""

@@ -1,7 +1,6 @@
 """Scanning landed API pages.
 
-Each fetched HTTP response is landed as one row of a pages table (see
-``convoy.sources.fetch``).  These scanners parse the JSON bodies against
+Each fetched HTTP response is landed as one row of a pages table.  These scanners parse the JSON bodies against
 explicit schemas inside Spark (``from_json``), one row per record, keeping
 the page id and the record's position.  IDs that arrive as JSON numbers are
 read into string fields, which keeps their decimal text.
@@ -14,7 +13,7 @@ goes to a quarantine and the job goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +57,15 @@ def _is_ok(resource: str):
             & F.col("body").isNotNull())
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value; false for NULL.
+
+    As the only element of an array it must parse whole, so empty bodies and
+    text after the end don't pass, while repeated keys do.
+    """
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
 def ok_pages(pages: DataFrame, resource: str) -> DataFrame:
     return pages.where(_is_ok(resource))
 
@@ -77,12 +85,15 @@ def latest_landings(pages: DataFrame) -> DataFrame:
 def _records(pages: DataFrame, resource: str, record: T.StructType, keep: list[str],
              array: str = "data", strict: bool = True) -> DataFrame:
     options = {"mode": "FAILFAST"} if strict else {}
+    parse = F.from_json("body", envelope(record, array), options)
+    if strict:
+        parse = F.when(is_json(F.col("body")), parse).otherwise(
+            F.raise_error(F.concat(F.lit("not JSON: page "), F.col("page_id").cast("string"))))
     # The parse repeats the page condition: the optimizer may evaluate the
     # projection on rows the filter would drop (other resources' bodies),
     # and a strict parse must only ever see this resource's pages.
     parsed = ok_pages(pages, resource).select(
-        *keep, F.when(_is_ok(resource), F.from_json("body", envelope(record, array), options))
-        .alias("j"))
+        *keep, F.when(_is_ok(resource), parse).alias("j"))
     return parsed.select(*keep, F.posexplode(f"j.{array}").alias("record_no", "r"))
 
 
@@ -108,7 +119,7 @@ def scan_vehicle_pages(pages: DataFrame) -> DataFrame:
 def trip_page_problems(pages: DataFrame) -> DataFrame:
     """Trips pages with their problem, or NULL: failed, or a body that is not JSON."""
     failed = F.col("error").isNotNull() | (F.col("status") != 200)
-    unparsable = F.col("body").isNull() | F.try_parse_json("body").isNull()
+    unparsable = ~is_json(F.col("body"))
     reason = F.when(failed, F.lit("failed")).when(unparsable, F.lit("unparsable"))
     return pages.where(F.col("resource") == F.lit("trips")).withColumn("reason", reason)
 
@@ -133,7 +144,7 @@ def trip_page_quarantine(pages: DataFrame) -> DataFrame:
 def page_fetch_errors(pages: DataFrame) -> DataFrame:
     """Every landed request that failed or whose body cannot be parsed."""
     failed = F.col("error").isNotNull() | (F.col("status") != 200)
-    unparsable = F.col("body").isNull() | F.try_parse_json("body").isNull()
+    unparsable = ~is_json(F.col("body"))
     reason = F.when(failed, F.lit("failed")).when(unparsable, F.lit("unparsable"))
     return pages.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "page_id", "resource", "request_key", "period_start", "attempts", "reason")
@@ -147,7 +158,7 @@ def page_chain_check(pages: DataFrame) -> DataFrame:
     """
     p = pages.where(F.col("resource").isin("tags", "vehicles", "scores") & (F.col("status") == 200))
     chain = ["resource", "request_key", "period_start"]
-    valid = F.col("body").isNotNull() & F.try_parse_json("body").isNotNull()
+    valid = is_json(F.col("body"))
     parsed = latest_landings(p).withColumn("valid", valid).withColumn(
         "j", F.when(F.col("valid"), F.from_json("body", envelope(
             T.StructType([T.StructField("id", T.StringType())])))))

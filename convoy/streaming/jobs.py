@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import time as T
-from convoy.functions.trips import assigned_flag, with_trip_times
+from convoy.functions.trips import assigned_flag, epoch_ms, with_trip_times
 from convoy.operators import dimensions as dims
 from convoy.operators.scores import MAX_SPEED
 from convoy.plans.quality import TRIP_COLUMNS, _nulls_last
@@ -30,10 +30,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """A file stream over one table of ``data_dir``, with the table's schema."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader, table = spark.readStream.schema(schema), f"{data_dir.rstrip('/')}/{name}.parquet"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -41,22 +43,35 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def _earlier(batch: DataFrame, path: str, batch_id: int, partitions: str = "") -> DataFrame:
+    """What batches before this one wrote under ``path``, in folders named by batch id.
+
+    The first batch's folder is written before it is read, so the path exists.
+    """
+    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)
+    return batch.sparkSession.read.schema(f"{names}, batch_id long{partitions}").parquet(path).where(
+        F.col("batch_id") < batch_id)
+
+
+def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Land arriving trip records into a clean table, each trip once.
 
     A trip (vehicle and start text) keeps the row that landed first.  Each
     micro-batch writes only trips not already in the table, into a folder
     named by its batch id, so a replayed batch overwrites its own output.
+    Below that the table is split by start day, and a batch looks for known
+    trips only in the days it brings.
     Rows without a start go to the quarantine.
     """
     work = work_dir or new_work_dir(spark, "trip-landing")
     table, quarantine = f"{work}/trips", f"{work}/quarantine"
+    day = F.coalesce(F.floor(epoch_ms(F.col("startMs")) / F.lit(86_400_000)), F.lit(-1)).cast("long")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("startMs").isNull()).write.mode("overwrite").parquet(
@@ -67,14 +82,16 @@ def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | N
             *[F.col(c).alias(c) for c in TRIP_COLUMNS])
         first = (batch.where(F.col("startMs").isNotNull()).groupBy("vehicleId", "startMs")
                  .agg(F.min(rank).alias("w")).select(*[F.col(f"w.{c}").alias(c) for c in TRIP_COLUMNS]))
-        if _exists(spark, table):
-            seen = (spark.read.parquet(table).where(F.col("batch_id") != batch_id)
-                    .select("vehicleId", "startMs"))
-            first = first.join(seen, ["vehicleId", "startMs"], "left_anti")
-        first.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if batch_id:
+            days = [r.day for r in first.select(day.alias("day")).distinct().collect()]
+            seen = _earlier(first, table, batch_id, ", day long").where(F.col("day").isin(days))
+            first = first.join(seen.select("vehicleId", "startMs"), ["vehicleId", "startMs"], "left_anti")
+        first.withColumn("day", day).select(*TRIP_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(
+            f"{table}/batch_id={batch_id}")
 
-    _run(table_stream(spark, data_dir, TRIPS).writeStream.foreachBatch(land), f"{work}/_checkpoint")
-    return spark.read.parquet(table).drop("batch_id")
+    stream = table_stream(spark, data_dir, TRIPS, files_per_batch)
+    _run(stream.writeStream.foreachBatch(land), f"{work}/_checkpoint")
+    return spark.read.schema(stream.schema).parquet(table).select(*TRIP_COLUMNS)
 
 
 def streaming_assignment_ratio(spark: SparkSession, data_dir: str,
@@ -125,14 +142,16 @@ def streaming_score_events(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, grace_hours: int = 24,
-                               tz: str = LOCAL_TZ, work_dir: str | None = None) -> DataFrame:
+                               tz: str = LOCAL_TZ, work_dir: str | None = None,
+                               files_per_batch: int | None = None) -> DataFrame:
     """Weeks that received trips after their report was due, kept current as trips arrive.
 
     Each micro-batch also appends the weeks that got their first late trip
-    to an alert log, addressed by batch id so a replay does not alert twice.
+    to an alert log, addressed by batch id.  Weeks count as known if an earlier
+    batch alerted them, so a replay neither repeats an alert nor loses one.
     """
     work = work_dir or new_work_dir(spark, "late-alerts")
-    trips = with_trip_times(table_stream(spark, data_dir, TRIPS), tz).where(
+    trips = with_trip_times(table_stream(spark, data_dir, TRIPS, files_per_batch), tz).where(
         F.col("start_ms").isNotNull())
     week_end = T.day_last_second(F.date_add("week_start", 6), tz)
     late = trips.where(F.col("landedAt") > F.timestamp_add("HOUR", F.lit(grace_hours), week_end))
@@ -141,11 +160,9 @@ def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, grace_hours:
     state, alerts = f"{work}/late_weeks", f"{work}/alerts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if _exists(spark, state):
-            known = spark.read.parquet(state).select("week_start")
-            new = batch.join(known, "week_start", "left_anti")
-        else:
-            new = batch
+        new = batch
+        if batch_id:
+            new = batch.join(_earlier(batch, alerts, batch_id).select("week_start"), "week_start", "left_anti")
         new.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(state)
 

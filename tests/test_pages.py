@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from convoy.plans import history, parts
+from convoy.plans import pages as jobs
 from convoy.sources import pages as pg
 
 SCHEMA = ("page_id bigint, resource string, request_key string, period_start timestamp, "
@@ -46,3 +49,50 @@ def test_truncated_scores_page_fails(spark):
     broken = (5, "scores", "scores:1", T0, T1, 1, "c1", 1, 200, T1, '{"data": [{"tagId"', None)
     with pytest.raises(Exception):
         pg.scan_score_pages(_pages(spark, [broken])).collect()
+
+
+def test_only_whole_json_counts(spark):
+    # Made-up bodies: valid ones, then damaged ones.
+    good = ['{"data": []}', '{"a": 1, "a": 2}', " {} ", '{"data": [{"id": "1"}], "pagination": {}}']
+    bad = ["", "{} tail", '{"data": [', "{},{}", None, "]["]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string").select(pg.is_json(F.col("body")).alias("ok"))
+    assert [r.ok for r in df.collect()] == [True] * len(good) + [False] * len(bad)
+
+
+@pytest.mark.parametrize("body", ["", '{"data": []} tail'])
+def test_damaged_tag_page_fails(spark, body):
+    broken = (6, "tags", "tags", None, None, 0, None, 1, 200, T1, body, None)
+    with pytest.raises(Exception, match="not JSON"):
+        pg.scan_tag_pages(_pages(spark, [broken])).collect()
+
+
+def _folder(spark, tmp_path, pages):
+    pages.write.parquet(str(tmp_path / "api_pages.parquet"))
+    return str(tmp_path)
+
+
+def test_landing_works_without_tags(spark, tmp_path):
+    data = _folder(spark, tmp_path, _pages(spark))
+    got = {r.resource: (r.records, r.quarantined_pages) for r in
+           jobs.land_pages_to_tables(spark, data, str(tmp_path / "out")).collect()}
+    assert got == {"scores": (1, 0), "trips": (2, 2)}
+
+
+def test_bad_trip_pages_are_written(spark, tmp_path):
+    data = _folder(spark, tmp_path, _pages(spark))
+    assert jobs.scan_trip_pages(spark, data, str(tmp_path / "bad")).count() == 2
+    assert sorted(r.page_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [3, 4]
+
+
+def test_pending_requests(spark, odd_dir):
+    rows = jobs.pending_trip_requests(spark, odd_dir).collect()
+    periods = history.skip_loaded_periods(spark, odd_dir).count()
+    vehicles = parts.vehicle_group_attribution(spark, odd_dir).select("vehicleId").distinct().count()
+    assert len(rows) == len({(r.run_id, r.vehicleId) for r in rows}) == periods * vehicles
+    assert {r.state for r in rows} <= {"landed", "failed", "never requested"}
+    assert all((r.state == "never requested") == (r.attempts == 0) for r in rows)
+
+
+def test_pages_report_records_errors(spark, sf001, tmp_path):
+    assert jobs.report_from_pages(spark, sf001, errors_path=str(tmp_path / "errors")).count() > 0
+    assert {r.reason for r in spark.read.parquet(str(tmp_path / "errors")).collect()} <= {"failed", "unparsable"}

@@ -92,3 +92,14 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(before) == tuple(after)
+
+
+def test_a_range_with_a_missing_or_impossible_side_has_no_period(spark, tmp_path):
+    rows = [(1, "range", None, None, 1, 2023, 7, 1, 2023), (2, "range", None, 1, 1, 2023, None, 1, 2023),
+            (3, "range", None, 30, 2, 2023, 3, 3, 2023), (4, "range", None, 1, 1, 2023, 31, 11, 2022),
+            (5, "range", None, 1, 1, 2023, 7, 1, 2023)]
+    spark.createDataFrame(rows, "run_id long, kind string, as_of timestamp, dia_i int, mes_i int, ano_i int, dia_f int, "
+                                "mes_f int, ano_f int").write.parquet(str(tmp_path / "run_requests.parquet"))
+    for job in (periods.date_range_bounds, periods.format_iso_bounds, periods.epoch_millis_bounds, periods.stamp_cutoff):
+        for r in job(spark, str(tmp_path)).drop("valid").collect():
+            assert all((v is None) == (r.run_id < 5) for v in r[1:]), (job.__name__, r)

@@ -8,7 +8,7 @@ import pytest
 
 import convoy.streaming as streaming_pkg
 from convoy.streaming import jobs
-from tests.rows import assert_same, duck
+from tests.rows import FLEET_TABLES, assert_same, duck
 
 SQL = Path(streaming_pkg.__file__).parent
 
@@ -35,3 +35,32 @@ def test_restart_adds_nothing(spark, odd_dir, tmp_path):
     events = jobs.streaming_score_events(spark, odd_dir, work_dir=str(tmp_path / "events"))
     n = events.count()
     assert jobs.streaming_score_events(spark, odd_dir, work_dir=str(tmp_path / "events")).count() == n
+
+
+@pytest.fixture
+def split_dir(spark, odd_dir, tmp_path):
+    """The odd tables with the trips dealt over five files."""
+    for name in FLEET_TABLES:
+        table = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        table.repartition(5 if name == "vehicle_trips" else 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_tables_of_several_files_in_several_batches(spark, odd_dir, split_dir, tmp_path):
+    landed = jobs.streaming_trip_landing(spark, split_dir, work_dir=str(tmp_path / "w1"), files_per_batch=2)
+    assert landed.count() == landed.select("vehicleId", "startMs").distinct().count() > 0
+    assert landed.count() == jobs.streaming_trip_landing(spark, odd_dir).count()
+    late = jobs.streaming_late_trip_alerts(spark, split_dir, work_dir=str(tmp_path / "w2"), files_per_batch=2)
+    assert_same(late.select(*ORDER["streaming_late_trip_alerts"]), duck(odd_dir), (SQL / "streaming_late_trip_alerts.sql").read_text())
+    weeks = [r.week_start for r in spark.read.parquet(str(tmp_path / "w2/alerts")).collect()]
+    assert sorted(weeks) == sorted(r.week_start for r in late.collect())
+
+
+def test_replayed_batch_keeps_its_alerts(spark, odd_dir, tmp_path):
+    work = tmp_path / "late"
+    jobs.streaming_late_trip_alerts(spark, odd_dir, work_dir=str(work))
+    before = spark.read.parquet(str(work / "alerts")).count()
+    for f in (work / "_checkpoint/commits").glob("*0*"):
+        f.unlink()  # as if the stream had stopped before it committed the batch
+    jobs.streaming_late_trip_alerts(spark, odd_dir, work_dir=str(work))
+    assert spark.read.parquet(str(work / "alerts")).count() == before > 0
