@@ -109,8 +109,9 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
                                          ["w", "bias", "slope", "offset"])
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("good"), sample_rows / 2 / counts[0]).otherwise(sample_rows / 2 / counts[1])
-    got = rows.where(draw < share).repartition(1).mapInArrow(fit, "w binary, bias double, slope double, offset double").first()
+    good_share, bad_share = sample_rows / 2 / counts
+    # The first condition needs the text alone, so it holds before labels are joined and most texts stay where they are.
+    got = rows.where(draw < float(max(good_share, bad_share))).where(draw < F.when(F.col("good"), float(good_share)).otherwise(float(bad_share))).repartition(1).mapInArrow(fit, "w binary, bias double, slope double, offset double").first()
     return QualityModel(np.r_[np.frombuffer(got.w), ratio], got.bias, got.slope, got.offset) if got else None
 
 
