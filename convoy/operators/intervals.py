@@ -45,53 +45,33 @@ def prefix_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
             .drop("_carry"))
 
 
-def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-               out: str) -> DataFrame:
-    """``out`` = ``value`` of the key's next row in ``order`` (its smallest later value)."""
-    per_chunk = df.groupBy(*keys, "chunk").agg(F.min(value).alias("_cmin"))
-    following = per_chunk.select(*keys, "chunk",
-                                 F.lead("_cmin").over(_chunk_window(keys)).alias("_next_chunk"))
-    local = F.lead(value).over(Window.partitionBy(*keys, "chunk").orderBy(*order))
-    return (df.join(following, [*keys, "chunk"])
-            .withColumn(out, F.coalesce(local, F.col("_next_chunk"))).drop("_next_chunk"))
-
-
-def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-               out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over the key's rows up to and including this row."""
-    per_chunk = df.groupBy(*keys, "chunk").agg(F.sum(value).alias("_csum"))
-    carry = per_chunk.select(*keys, "chunk", F.coalesce(F.sum("_csum").over(
-        _chunk_window(keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
-    local = F.sum(value).over(Window.partitionBy(*keys, "chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0))
-    return df.join(carry, [*keys, "chunk"]).withColumn(out, local + F.col("_carry")).drop("_carry")
-
-
 def overlaps(intervals: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFrame:
     """Per key: intervals, intervals meeting another, and the peak concurrency.
 
     ``intervals`` holds distinct ``(key, start, end)`` with ``end >= start``,
     closed: intervals that touch at an end overlap.
     """
-    order = ["start", "end"]
-    t = intervals.withColumn("chunk", chunk_of(F.col("start"), chunk_ms))
-    t = prefix_max(t, [key], order, "end", "prev_end")
-    t = next_value(t, [key], order, "start", "next_start")
-    flagged = t.withColumn("overlapping", F.coalesce(F.col("prev_end") >= F.col("start"), F.lit(False))
-                           | F.coalesce(F.col("next_start") <= F.col("end"), F.lit(False)))
-    counts = flagged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("overlapping").cast("int")).cast("bigint").alias("overlapping"))
-    # Sweep line: +1 at each start, -1 after each end; at equal times starts
-    # come first, so touching intervals count as concurrent.
-    events = intervals.select(key, F.col("start").alias("at"), F.lit(0).alias("kind"),
-                              F.lit(1).alias("delta")).unionByName(
-        intervals.select(key, F.col("end").alias("at"), F.lit(1).alias("kind"),
-                         F.lit(-1).alias("delta")))
-    events = events.withColumn("chunk", chunk_of(F.col("at"), chunk_ms))
-    running = prefix_sum(events, [key], ["at", "kind"], "delta", "active")
-    peak = running.groupBy(key).agg(F.max("active").cast("bigint").alias("max_concurrent"))
-    return counts.join(peak, key)
+    # Sweep line: one more at work from each start, one less after each end.  At
+    # equal times starts come first, so touching intervals count as concurrent.
+    events = intervals.select(key, F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(0).alias("is_end")),
+        F.struct(F.col("end").alias("at"), F.lit(1).alias("is_end"))))).withColumn("chunk", chunk_of(F.col("at"), chunk_ms))
+    change = F.lit(1) - 2 * F.col("is_end")
+    chunks = _chunk_window([key])
+    per_chunk = events.groupBy(key, "chunk").agg(F.sum(change).alias("_change"), F.min(F.struct("at", "is_end")).alias("_first"))
+    carry = per_chunk.select(
+        key, "chunk", F.lead("_first.is_end").over(chunks).alias("_next_chunk"),
+        F.coalesce(F.sum("_change").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(key, "chunk").orderBy("at", "is_end")
+    active = F.sum(change).over(within.rowsBetween(Window.unboundedPreceding, 0)) + F.col("_carry")
+    swept = events.join(carry, [key, "chunk"]).select(
+        key, "is_end", active.alias("active"), F.coalesce(F.lead("is_end").over(within), F.col("_next_chunk")).alias("next"))
+    # An interval is alone if it starts with no other at work and the next event is its own end.
+    alone = (F.col("is_end") == 0) & (F.col("active") == 1) & (F.col("next") == 1)
+    return swept.groupBy(key).agg(
+        F.count_if(F.col("is_end") == 0).alias("trips"),
+        F.count_if((F.col("is_end") == 0) & ~alone).alias("overlapping"),
+        F.max("active").cast("bigint").alias("max_concurrent"))
 
 
 def idle_gaps(intervals: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFrame:
@@ -106,12 +86,23 @@ def idle_gaps(intervals: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFra
         (F.max("gap") / F.lit(3_600_000)).alias("max_idle_hours"))
 
 
-def sessions(intervals: DataFrame, key: str, tiebreak: str, break_ms: int,
-             chunk_ms: int = DAY_MS) -> DataFrame:
-    """Number each key's intervals into sessions split by breaks longer than ``break_ms``."""
-    order = ["start", "end", tiebreak]
-    t = prefix_max(intervals.withColumn("chunk", chunk_of(F.col("start"), chunk_ms)),
-                   [key], order, "end", "prev_end")
-    new = F.when(F.col("prev_end").isNull() | (F.col("start") > F.col("prev_end") + F.lit(break_ms)),
-                 F.lit(1)).otherwise(F.lit(0))
-    return prefix_sum(t.withColumn("new", new), [key], order, "new", "session_no")
+def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_MS) -> DataFrame:
+    """Each key's intervals gathered into sessions split by breaks longer than ``break_ms``.
+
+    Returns, numbered from 1 per key: ``start``, ``end``, the number of
+    intervals and their summed length ``busy_ms``.  Sessions are first formed
+    within each chunk, which leaves at most one per break that fits into it;
+    those few rows per key are then joined across chunks.
+    """
+    def numbered(df: DataFrame, keys: list[str], out: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("start", "end")
+        df = df.withColumn("_until", F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        opens = F.coalesce(F.col("start") > F.col("_until") + F.lit(break_ms), F.lit(True)).cast("int")
+        return df.withColumn(out, F.sum(opens).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    span = [F.min("start").alias("start"), F.max("end").alias("end")]
+    t = numbered(intervals.withColumn("chunk", chunk_of(F.col("start"), chunk_ms)), [key, "chunk"], "_part")
+    parts = t.groupBy(key, "chunk", "_part").agg(
+        F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end") - F.col("start")).alias("busy_ms"), *span)
+    return numbered(parts, [key], "session_no").groupBy(key, "session_no").agg(
+        F.sum("intervals").alias("intervals"), F.sum("busy_ms").alias("busy_ms"), *span)

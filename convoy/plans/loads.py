@@ -19,9 +19,9 @@ from convoy.functions import time as T
 from convoy.functions.time import Period
 from convoy.functions.trips import with_trip_times
 from convoy.operators import scores as sc
-from convoy.plans.history import FIXED_CUTOFF_TIME, LOCAL_CUTOFF_TIME, cutoff_time, is_week_cutoff
+from convoy.plans.history import LOCAL_CUTOFF_TIME, cutoff_time, is_week_cutoff
 from convoy.plans.report import PERIOD_KEY, build_period_reports, build_report
-from convoy.session import ensure_checkpoint_dir
+from convoy.session import remove_scratch, write_scratch
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ
 from convoy.sources.report_table import MissingColumnError, ReportTable
 from convoy.sources.tables import FleetTables
@@ -30,33 +30,31 @@ DEFAULT_BACKFILL_AS_OF = "2023-02-01T12:00:00Z"
 DEFAULT_FIRST_WEEK = dt.date(2022, 8, 1)
 
 
-def is_day_loaded(target: ReportTable, day: dt.date) -> bool:
-    """Whether the target holds a week cutoff on ``day``; reads one partition."""
-    if not target.exists():
-        return False
-    return not target.rows_of_day(day).where(is_week_cutoff(F.col("fecha_corte"))).isEmpty()
-
-
 def load_period_once(spark: SparkSession, data_dir: str, target: ReportTable, period: Period,
                      match_end: bool, groups: Sequence[str]) -> DataFrame:
     """Append one period's report unless its cutoff is loaded; returns the target."""
-    if is_day_loaded(target, period.last_day):
-        return target.read()
+    stored = target.read() if target.exists() else None
+    cutoff = F.col("fecha_corte")
+    if stored is not None and not stored.where(
+            is_week_cutoff(cutoff) & (F.to_date(cutoff) == F.lit(period.last_day))).isEmpty():
+        return stored
     t = FleetTables(spark, data_dir)
     report = build_report(t.tags(), t.vehicles(), t.trips(), t.scores(), period, groups,
                           match_end=match_end)
-    if target.exists():
-        missing = [c for c in report.columns if c not in target.columns()]
-        if missing:
-            raise MissingColumnError(f"report column(s) {', '.join(missing)} not in the target table")
-    ensure_checkpoint_dir(spark)
-    report = report.checkpoint(eager=True)
-    if not report.isEmpty():
-        if target.exists():
-            target.append(report)
-        else:
-            target.create(report)
-    return target.read()
+    missing = [c for c in report.columns if c not in stored.columns] if stored is not None else []
+    if missing:
+        raise MissingColumnError(f"report column(s) {', '.join(missing)} not in the target table")
+    return _append_once(target, report)
+
+
+def _append_once(target: ReportTable, rows: DataFrame) -> DataFrame:
+    """Append ``rows``, computed once, unless there are none; returns the target."""
+    rows, scratch = write_scratch(rows, "report")
+    if rows.isEmpty():
+        return target.read() if target.exists() else rows
+    result = target.append(rows)
+    remove_scratch(rows.sparkSession, scratch)
+    return result
 
 
 def weekly_load_once(spark: SparkSession, data_dir: str, target: ReportTable,
@@ -97,7 +95,7 @@ def backfill_missing_weeks(spark: SparkSession, data_dir: str, target: ReportTab
     """Load every complete week from ``first_week`` to last week that the target lacks.
 
     The target is read once to find the loaded weeks; all missing weeks are
-    computed in one plan and written in one job, one partition per week.
+    computed in one plan and published in one new version.
     A rerun after a stop finds exactly the weeks still missing.
     """
     last_monday = Period.last_week(as_of, tz).first_day
@@ -112,14 +110,7 @@ def backfill_missing_weeks(spark: SparkSession, data_dir: str, target: ReportTab
     types = _discover_types(t.scores(), periods)
     reports = build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
                                    event_types=types, tz=tz).drop(*PERIOD_KEY)
-    ensure_checkpoint_dir(spark)
-    reports = reports.checkpoint(eager=True)
-    if not reports.isEmpty():
-        if target.exists():
-            target.append(reports)
-        else:
-            target.create(reports)
-    return target.read()
+    return _append_once(target, reports)
 
 
 def stale_weeks(trips: DataFrame, loaded_sundays: DataFrame, grace_hours: int = 24,
@@ -138,53 +129,47 @@ def restatement_merge(spark: SparkSession, data_dir: str, target: ReportTable,
                       tz: str = LOCAL_TZ) -> DataFrame:
     """Replace the stored rows of loaded weeks that received late trips with a fresh report.
 
-    Only the partitions of stale weeks are rewritten.  A stale week whose new
+    The new rows and all others are published together.  A stale week whose new
     report is empty keeps its old rows.  Rerunning gives the same table.
     """
     history = target.read()
     loaded = history.where(is_week_cutoff(F.col("fecha_corte"))).select(
         F.to_date("fecha_corte").alias("load_date")).distinct()
     t = FleetTables(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    # The stale weeks take a full scan of the trips; keep the few rows once
-    # for the three places that use them.
-    periods = _week_periods(spark, stale_weeks(t.trips(), loaded, grace_hours, tz), tz).checkpoint()
+    # The stale weeks take a full scan of the trips; keep the few rows for the
+    # places that use them.
+    weeks, weeks_scratch = write_scratch(stale_weeks(t.trips(), loaded, grace_hours, tz), "stale-weeks")
+    periods = _week_periods(spark, weeks, tz)
     types = _discover_types(t.scores(), periods)
-    fresh = build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
-                                 event_types=types, tz=tz).drop(*PERIOD_KEY)
-    fresh = fresh.withColumn("load_date", F.to_date("fecha_corte"))
-    days = fresh.select("load_date").distinct()
-    kept = (history.withColumn("load_date", F.to_date("fecha_corte"))
-            .join(days, "load_date", "left_semi")
-            .where(~is_week_cutoff(F.col("fecha_corte"))))
-    content = fresh.unionByName(kept, allowMissingColumns=True).drop("load_date")
-    target.replace_days(content)
-    return target.read()
+    fresh, scratch = write_scratch(
+        build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
+                             event_types=types, tz=tz).drop(*PERIOD_KEY), "restated")
+    days = fresh.select(F.to_date("fecha_corte").alias("_day")).distinct()
+    stored_week = F.when(is_week_cutoff(F.col("fecha_corte")), F.to_date("fecha_corte"))
+    kept = history.join(days, stored_week == F.col("_day"), "left_anti")
+    result = target.replace(kept.unionByName(fresh, allowMissingColumns=True))
+    for path in (weeks_scratch, scratch):
+        remove_scratch(spark, path)
+    return result
 
 
 def repaired_rows(history: DataFrame) -> DataFrame:
-    """The rows of every date that holds a fixed-offset cutoff, repaired.
+    """The report table with one load per week, under its local cutoff.
 
     Per date, the 23:59:59 rows win when present, else the 22:59:59 rows are
     restamped to 23:59:59.  Rows at other times of day stay as they are.
     """
-    day = F.to_date("fecha_corte")
-    t = cutoff_time(F.col("fecha_corte"))
-    flags = history.where(is_week_cutoff(F.col("fecha_corte"))).groupBy(day.alias("d")).agg(
-        F.max((t == F.lit(LOCAL_CUTOFF_TIME)).cast("int")).alias("has_local"),
-        F.max((t == F.lit(FIXED_CUTOFF_TIME)).cast("int")).alias("has_fixed"))
-    affected = flags.where(F.col("has_fixed") == 1)
-    rows = history.join(affected, day == F.col("d"))
-    keep = (~is_week_cutoff(F.col("fecha_corte"))
-            | (t == F.lit(LOCAL_CUTOFF_TIME))
-            | (F.col("has_local") == 0))
-    restamped = F.when(is_week_cutoff(F.col("fecha_corte")),
-                       F.timestamp_add("SECOND", F.lit(86399), F.col("d").cast("timestamp_ntz")))
-    return rows.where(keep).withColumn(
-        "fecha_corte", F.coalesce(restamped, F.col("fecha_corte"))).select(*history.columns)
+    cutoff, day = F.col("fecha_corte"), F.to_date("fecha_corte")
+    is_local = cutoff_time(cutoff) == F.lit(LOCAL_CUTOFF_TIME)
+    local_days = history.where(is_local).select(day.alias("_day")).distinct()
+    others = history.where(~is_local | cutoff.isNull())
+    week = F.when(is_week_cutoff(cutoff), day)
+    restamped = F.timestamp_add("SECOND", F.lit(86399), week.cast("timestamp_ntz"))
+    return history.where(is_local).unionByName(
+        others.join(local_days, week == F.col("_day"), "left_anti")
+        .withColumn("fecha_corte", F.coalesce(restamped, cutoff)))
 
 
 def history_cutoff_repair(spark: SparkSession, target: ReportTable) -> DataFrame:
-    """Rewrite the dates loaded twice or under the fixed offset to one local-cutoff load."""
-    target.replace_days(repaired_rows(target.read()))
-    return target.read()
+    """Bring the weeks loaded twice or under the fixed offset to one local-cutoff load."""
+    return target.replace(repaired_rows(target.read()))

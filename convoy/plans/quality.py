@@ -28,20 +28,18 @@ def _nulls_last(*cols: str) -> list:
 def dedup_trips(trips: DataFrame) -> DataFrame:
     """One row per trip (vehicle and start text), keeping the latest landing.
 
-    The winner is found with a single aggregate: the minimum of a struct that
-    sorts by newest landing, then the tie-break columns with NULLs last.  No
-    sort of whole groups is needed, and a trip's copies are few.
+    The winner is the minimum of a struct that sorts by newest landing, then by
+    the other columns with NULLs last; it carries each column once.
     Rows without a start are only merged with identical rows.
     """
     keyed = trips.where(F.col("startMs").isNotNull())
-    rank = F.struct((-F.unix_micros("landedAt")).alias("k"), *[
-        e.alias(f"t{i}") for i, e in enumerate(_nulls_last(*_TIE_ORDER))],
-        *[F.col(c).alias(c) for c in TRIP_COLUMNS])
+    rank = F.struct((-F.unix_micros("landedAt")).alias("age"), *[
+        c for name in _TIE_ORDER for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
     best = keyed.groupBy("vehicleId", "startMs").agg(
         F.min(rank).alias("w"), F.min("landedAt").alias("first_landed_at"),
         F.count(F.lit(1)).alias("copies"))
-    merged = best.select(*[F.col(f"w.{c}").alias(c) for c in TRIP_COLUMNS],
-                         "first_landed_at", "copies")
+    merged = best.select("vehicleId", "startMs", *[f"w.{name}" for name in _TIE_ORDER],
+                         F.timestamp_micros(-F.col("w.age")).alias("landedAt"), "first_landed_at", "copies")
     loose = trips.where(F.col("startMs").isNull()).groupBy(*TRIP_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies")).withColumn("first_landed_at", F.col("landedAt"))
     return merged.unionByName(loose.select(*TRIP_COLUMNS, "first_landed_at", "copies"))

@@ -4,8 +4,9 @@ For every id in a snapshot, the record from the most recently fetched page
 wins (then the larger page id, then the later record); ids missing from the
 snapshot keep their stored row.  The merge is a pure function of the stored
 table and the landed pages, so running it again with the same pages gives
-the same table.  With ``out_path`` the merged table is written to a new
-location in one job, ready to be swapped in for the old one.
+the same table.  The merged table replaces ``target`` in one step; a target
+that does not exist yet (by default one in a fresh shared folder) starts from
+the landed table.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoy.session import new_work_dir
 from convoy.sources import pages as pg
 from convoy.sources.tables import FleetTables
+from convoy.sources.versioned_table import VersionedTable
 
 
 def _winners(records: DataFrame, pages: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -24,14 +27,12 @@ def _winners(records: DataFrame, pages: DataFrame, key: str, fields: list[str])
         F.max_by(F.struct(*fields, "fetched_at"), order).alias("w"))
 
 
-def _write(spark: SparkSession, df: DataFrame, out_path: str | None) -> DataFrame:
-    if out_path is None:
-        return df
-    df.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def _target(spark: SparkSession, target: VersionedTable | None, landed: DataFrame) -> tuple[VersionedTable, DataFrame]:
+    target = target or VersionedTable(spark, new_work_dir(spark, "snapshot"))
+    return target, target.read() if target.exists() else landed
 
 
-def tag_snapshot_upsert(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def tag_snapshot_upsert(spark: SparkSession, data_dir: str, target: VersionedTable | None = None) -> DataFrame:
     """The tag table after merging the landed tags snapshot."""
     t = FleetTables(spark, data_dir)
     pages = t.pages()
@@ -39,15 +40,16 @@ def tag_snapshot_upsert(spark: SparkSession, data_dir: str, out_path: str | None
         "tagName", "name")
     snap = _winners(records, pages, "id", ["name", "parentTagId"]).select(
         "id", F.col("w.name").alias("name"), F.col("w.parentTagId").alias("parentTagId"))
-    stored = t.tags().select("id", "name", "parentTagId", "description")
+    target, stored = _target(spark, target, t.tags())
+    stored = stored.select("id", "name", "parentTagId", "description")
     updated = snap.join(stored.select("id", "description"), "id", "left")
     kept = stored.join(snap.select("id"), "id", "left_anti")
     merged = updated.select("id", "name", "parentTagId", "description").unionByName(kept)
-    return _write(spark, merged, out_path)
+    return target.replace(merged)
 
 
 def vehicle_snapshot_upsert(spark: SparkSession, data_dir: str,
-                            out_path: str | None = None) -> DataFrame:
+                            target: VersionedTable | None = None) -> DataFrame:
     """The vehicle table after merging the landed vehicles snapshot."""
     t = FleetTables(spark, data_dir)
     pages = t.pages()
@@ -55,8 +57,9 @@ def vehicle_snapshot_upsert(spark: SparkSession, data_dir: str,
     snap = _winners(records, pages, "id", ["name", "tags"]).select(
         "id", F.col("w.name").alias("name"), F.col("w.tags").alias("tags"),
         F.col("w.fetched_at").alias("updatedAtTime"))
-    stored = t.vehicles().select("id", "name", "vin", "tags", "updatedAtTime")
+    target, stored = _target(spark, target, t.vehicles())
+    stored = stored.select("id", "name", "vin", "tags", "updatedAtTime")
     updated = snap.join(stored.select("id", "vin"), "id", "left")
     kept = stored.join(snap.select("id"), "id", "left_anti")
     merged = updated.select("id", "name", "vin", "tags", "updatedAtTime").unionByName(kept)
-    return _write(spark, merged, out_path)
+    return target.replace(merged)

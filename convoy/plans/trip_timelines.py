@@ -38,9 +38,7 @@ def driver_shifts(spark: SparkSession, data_dir: str, break_hours: float = 4) ->
     """Each real driver's trips grouped into shifts separated by long breaks."""
     trips = FleetTables(spark, data_dir).trips().where(is_real_driver(F.col("driverId")))
     t = trip_intervals(trips, "vehicleId", "driverId")
-    s = iv.sessions(t, "driverId", "vehicleId", int(break_hours * 3_600_000))
-    return s.groupBy("driverId", F.col("session_no").cast("int").alias("shift_no")).agg(
-        F.timestamp_millis(F.min("start")).alias("shift_start"),
-        F.timestamp_millis(F.max("end")).alias("shift_end"),
-        F.count(F.lit(1)).alias("trips"),
-        (F.sum(F.col("end") - F.col("start")) / F.lit(3_600_000)).alias("drive_hours"))
+    s = iv.sessions(t, "driverId", int(break_hours * 3_600_000))
+    return s.select("driverId", F.col("session_no").cast("int").alias("shift_no"),
+                    F.timestamp_millis("start").alias("shift_start"), F.timestamp_millis("end").alias("shift_end"),
+                    F.col("intervals").alias("trips"), (F.col("busy_ms") / F.lit(3_600_000)).alias("drive_hours"))

@@ -1,29 +1,17 @@
 """The report table: where each period's report rows are loaded once.
 
-Stored as a Parquet dataset partitioned by ``load_date``, the local date of
-``fecha_corte`` (a week's Sunday).  A week is therefore one partition:
-
-* checking whether a week is loaded reads one partition (partition pruning);
-* appending a week adds a partition in one Spark write job;
-* restating or repairing weeks rewrites exactly their partitions with
-  dynamic partition overwrite, which swaps each partition in at job commit
-  and leaves every other partition untouched.
-
-Files written at different times may carry different event columns (a new
-behaviour type adds a column); reads merge the schemas, so rows that lack a
-column read it as NULL.
+It holds one row per group and period, so every load, restatement or repair
+publishes a complete new version (see ``versioned_table``).  A new behaviour
+type adds a column, which is NULL in earlier rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from convoy.operators.scores import order_event_types
-from convoy.session import ensure_checkpoint_dir
+from convoy.sources.versioned_table import VersionedTable
 
-PARTITION = "load_date"
 HEAD = ["parentTagId", "parentTagName", "parentTagScore", "DriveDistanceHours",
         "DriveDistanceKilometers"]
 TAIL = ["viajesAsignados", "totalViajes", "proporcionAsignados", "fecha_corte"]
@@ -31,7 +19,7 @@ TAIL = ["viajesAsignados", "totalViajes", "proporcionAsignados", "fecha_corte"]
 
 def canonical_order(columns: list[str]) -> list[str]:
     """Report column order: head, event types in report order, trip columns, cutoff."""
-    events = [c for c in columns if c not in HEAD and c not in TAIL and c != PARTITION]
+    events = [c for c in columns if c not in HEAD and c not in TAIL]
     return ([c for c in HEAD if c in columns] + order_event_types(events)
             + [c for c in TAIL if c in columns])
 
@@ -40,61 +28,12 @@ class MissingColumnError(ValueError):
     """A report column that the target table does not have."""
 
 
-class ReportTable:
-    """A report table at ``path`` (any Hadoop-compatible URI)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _raw(self) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
-
-    def exists(self) -> bool:
-        """False only when the table's folder is missing; other failures raise."""
-        try:
-            self._raw().schema
-            return True
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
-
-    def read(self) -> DataFrame:
-        raw = self._raw()
-        return raw.select(*canonical_order(raw.columns))
-
-    def columns(self) -> list[str]:
-        return [c for c in self._raw().columns if c != PARTITION]
-
-    def rows_of_day(self, day) -> DataFrame:
-        """The rows stored under one local date, read from its partition only."""
-        raw = self._raw()
-        return raw.where(F.col(PARTITION) == F.lit(day)).select(*canonical_order(raw.columns))
-
-    @staticmethod
-    def _with_partition(df: DataFrame) -> DataFrame:
-        return df.withColumn(PARTITION, F.to_date("fecha_corte"))
-
-    def create(self, rows: DataFrame) -> None:
-        """Write a new table; fails if one is already there."""
-        (self._with_partition(rows).repartition(PARTITION).write.mode("errorifexists")
-         .partitionBy(PARTITION).parquet(self.path))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in one write job, one file per load date."""
-        (self._with_partition(rows).repartition(PARTITION).write.mode("append")
-         .partitionBy(PARTITION).parquet(self.path))
+class ReportTable(VersionedTable):
+    """A report table at ``path``."""
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every load date present in ``rows`` with exactly those rows.
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(rows.select(*canonical_order(rows.columns)).repartition("fecha_corte"))
 
-        ``rows`` must hold the complete new content of each date it touches.
-        It is checkpointed first, so the write never reads the partitions it
-        is about to replace.
-        """
-        ensure_checkpoint_dir(self.spark)
-        content = self._with_partition(rows).checkpoint(eager=True)
-        (content.repartition(PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(self.path))
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows to those stored, or create the table with them."""
+        return self.replace(self.read().unionByName(rows, allowMissingColumns=True) if self.exists() else rows)

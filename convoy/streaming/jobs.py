@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import time as T
-from convoy.functions.trips import assigned_flag, epoch_ms, with_trip_times
+from convoy.functions.trips import epoch_ms, with_trip_times
 from convoy.operators import dimensions as dims
 from convoy.operators.scores import MAX_SPEED
+from convoy.operators.trips import per_vehicle_counts
 from convoy.plans.quality import TRIP_COLUMNS, _nulls_last
 from convoy.session import new_work_dir
 from convoy.settings import DEFAULT_GROUPS, LOCAL_TZ
@@ -99,9 +100,10 @@ def streaming_assignment_ratio(spark: SparkSession, data_dir: str,
                                work_dir: str | None = None) -> DataFrame:
     """Each group's weekly assigned share, kept current as trips stream in.
 
-    Vehicles and tags are static; the aggregate lives in the checkpointed
-    state store, so a late row updates its week however late it arrives.
-    The result has one row per group and week, so it is rewritten whole.
+    The stream counts trips per vehicle and week in the checkpointed state
+    store, so a busy vehicle is summed before any shuffle and a late row updates
+    its week however late it arrives.  Each batch joins those counts to the
+    vehicles' groups and rewrites the result: one row per group and week.
     """
     work = work_dir or new_work_dir(spark, "assignment-ratio")
     t = FleetTables(spark, data_dir)
@@ -109,16 +111,15 @@ def streaming_assignment_ratio(spark: SparkSession, data_dir: str,
                                                                                   "parentTagName")
     trips = with_trip_times(table_stream(spark, data_dir, TRIPS), tz).where(
         F.col("start_ms").isNotNull())
-    agg = trips.join(attributed, "vehicleId").groupBy("parentTagName", "week_start").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(assigned_flag(F.col("driverId"))).cast("bigint").alias("assigned"))
     out = f"{work}/ratio"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("ratio", F.col("assigned") / F.col("trips"))
-         .write.mode("overwrite").parquet(out))
+        totals = batch.join(attributed, "vehicleId").groupBy("parentTagName", "week_start").agg(
+            F.sum("trips").alias("trips"), F.sum("assigned").alias("assigned"))
+        totals.withColumn("ratio", F.col("assigned") / F.col("trips")).write.mode("overwrite").parquet(out)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/_checkpoint")
+    _run(per_vehicle_counts(trips, "week_start").writeStream.outputMode("complete").foreachBatch(publish),
+         f"{work}/_checkpoint")
     return spark.read.parquet(out)
 
 

@@ -1,7 +1,5 @@
 """Chunked ordered scans give the same answer whatever the chunk size."""
 
-from pyspark.sql import functions as F
-
 from convoy.operators import intervals as iv
 
 
@@ -30,9 +28,9 @@ def test_overlaps_independent_of_chunk(spark):
 def test_idle_gaps_and_sessions_independent_of_chunk(spark):
     df = _intervals(spark)
     want_gaps = _rows(iv.idle_gaps(df, "vehicleId", chunk_ms=10_000))
-    want_sessions = _rows(iv.sessions(df.withColumn("v", F.lit("x")), "vehicleId", "v", 5,
-                                      chunk_ms=10_000).select("vehicleId", "start", "session_no"))
+    want_sessions = _rows(iv.sessions(df, "vehicleId", 5, chunk_ms=10_000))
     for chunk in (1, 4, 9):
         assert _rows(iv.idle_gaps(df, "vehicleId", chunk_ms=chunk)) == want_gaps
-        got = iv.sessions(df.withColumn("v", F.lit("x")), "vehicleId", "v", 5, chunk_ms=chunk)
-        assert _rows(got.select("vehicleId", "start", "session_no")) == want_sessions
+        assert _rows(iv.sessions(df, "vehicleId", 5, chunk_ms=chunk)) == want_sessions
+    assert [r[1:] for r in want_sessions if r[0] == "a"] == [
+        (1, 3, 22, 0, 20), (2, 2, 16, 30, 45), (3, 2, 149, 100, 250)]
