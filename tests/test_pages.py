@@ -96,3 +96,22 @@ def test_pending_requests(spark, odd_dir):
 def test_pages_report_records_errors(spark, sf001, tmp_path):
     assert jobs.report_from_pages(spark, sf001, errors_path=str(tmp_path / "errors")).count() > 0
     assert {r.reason for r in spark.read.parquet(str(tmp_path / "errors")).collect()} <= {"failed", "unparsable"}
+
+
+def test_vehicle_pages_keep_absent_and_empty_tags_apart(spark):
+    body = '{"data": [{"id": 7, "name": "a", "tags": [{"id": 11, "parentTagId": 1}]}, {"id": "8", "tags": []}, {"id": "9"}]}'
+    rows = pg.scan_vehicle_pages(_pages(spark, [(7, "vehicles", "vehicles", None, None, 0, None, 1, 200, T1, body, None)])).collect()
+    assert [(r.record_no, r.id, r.name) for r in rows] == [(0, "7", "a"), (1, "8", None), (2, "9", None)]
+    assert [r.tags for r in rows] == [[("11", None, "1")], [], None]
+
+
+def test_chain_check(spark):
+    def page(number, key, page_no, cursor, body):
+        return (number, "tags", key, None, None, page_no, cursor, 1, 200, T1, body, None)
+
+    # Made-up chains: one whole with a page landed twice, one that goes on without a cursor, one cut short.
+    more, last = '{"data": [{}, {}], "pagination": {"hasNextPage": true, "endCursor": "c"}}', '{"data": [{}]}'
+    rows = [page(11, "whole", 0, None, more), page(12, "whole", 0, None, more), page(13, "whole", 1, "c", last),
+            page(14, "open", 0, None, '{"data": [], "pagination": {"has_next_page": true}}'), page(15, "cut", 0, None, '{"data": [')]
+    got = {r.request_key: tuple(r)[3:] for r in pg.page_chain_check(_pages(spark, rows)).collect()}
+    assert got == {"whole": (3, 2, 3, True), "open": (1, 1, 0, False), "cut": (1, 1, 0, False), "scores:1": (1, 1, 1, True)}
