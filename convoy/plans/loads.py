@@ -116,10 +116,10 @@ def backfill_missing_weeks(spark: SparkSession, data_dir: str, target: ReportTab
 def stale_weeks(trips: DataFrame, loaded_sundays: DataFrame, grace_hours: int = 24,
                 tz: str = LOCAL_TZ) -> DataFrame:
     """Loaded weeks that received a trip more than ``grace_hours`` after their end."""
-    t = with_trip_times(trips, tz).where(F.col("start_ms").isNotNull())
-    week_end = T.day_last_second(F.date_add("week_start", 6), tz)
-    late = F.col("landedAt") > F.timestamp_add("HOUR", F.lit(grace_hours), week_end)
-    late_weeks = t.where(late).select(F.col("week_start").alias("monday")).distinct()
+    weeks = with_trip_times(trips, tz).where(F.col("start_ms").isNotNull()).groupBy(
+        F.col("week_start").alias("monday")).agg(F.max("landedAt").alias("last_landed"))
+    week_end = T.day_last_second(F.date_add("monday", 6), tz)
+    late_weeks = weeks.where(F.col("last_landed") > F.timestamp_add("HOUR", F.lit(grace_hours), week_end)).select("monday")
     return late_weeks.join(
         loaded_sundays.select(F.date_sub("load_date", 6).alias("monday")), "monday", "left_semi")
 

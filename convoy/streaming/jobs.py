@@ -87,7 +87,7 @@ def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | N
             days = [r.day for r in first.select(day.alias("day")).distinct().collect()]
             seen = _earlier(first, table, batch_id, ", day long").where(F.col("day").isin(days))
             first = first.join(seen.select("vehicleId", "startMs"), ["vehicleId", "startMs"], "left_anti")
-        first.withColumn("day", day).select(*TRIP_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(
+        first.withColumn("day", day).select(*TRIP_COLUMNS, "day").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
             f"{table}/batch_id={batch_id}")
 
     stream = table_stream(spark, data_dir, TRIPS, files_per_batch)
