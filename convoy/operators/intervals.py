@@ -106,3 +106,21 @@ def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_
         F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end") - F.col("start")).alias("busy_ms"), *span)
     return numbered(parts, [key], "session_no").groupBy(key, "session_no").agg(
         F.sum("intervals").alias("intervals"), F.sum("busy_ms").alias("busy_ms"), *span)
+
+
+def latest_at_or_before(queries: DataFrame, points: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFrame:
+    """``queries`` with ``found``: the key's latest point at or before the query's ``at``.
+
+    Both have the key and a number ``at``; ``points`` also has ``value`` and holds
+    each ``at`` of a key once.  ``found`` is ``(at, value)``, NULL without such a
+    point.  Negate ``at`` on both sides to look ahead instead.
+    """
+    point = F.struct("at", "value")
+    rows = queries.withColumn("_asks", F.lit(1)).unionByName(
+        points.select(key, "at", point.alias("_point"), F.lit(0).alias("_asks")), allowMissingColumns=True).withColumn(
+        "chunk", chunk_of(F.col("at"), chunk_ms))
+    carry = rows.groupBy(key, "chunk").agg(F.max("_point").alias("_last")).select(
+        key, "chunk", F.max("_last").over(_chunk_window([key]).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    so_far = Window.partitionBy(key, "chunk").orderBy("at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(carry, [key, "chunk"]).withColumn(
+        "found", F.coalesce(F.max("_point").over(so_far), F.col("_carry"))).where("_asks = 1").select(*queries.columns, "found")

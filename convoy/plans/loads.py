@@ -10,7 +10,7 @@ failure to read or write the target raises; only a missing table counts as
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from convoy.functions import time as T
 from convoy.functions.time import Period
 from convoy.functions.trips import with_trip_times
+from convoy.operators import dimensions as dims
 from convoy.operators import scores as sc
 from convoy.plans.history import LOCAL_CUTOFF_TIME, cutoff_time, is_week_cutoff
+from convoy.plans.pages import report_inputs
 from convoy.plans.report import PERIOD_KEY, build_period_reports, build_report
 from convoy.session import remove_scratch, write_scratch
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ
+from convoy.sources import pages as pg
+from convoy.sources import replies as rp
 from convoy.sources.report_table import MissingColumnError, ReportTable
 from convoy.sources.tables import FleetTables
 
@@ -30,23 +34,31 @@ DEFAULT_BACKFILL_AS_OF = "2023-02-01T12:00:00Z"
 DEFAULT_FIRST_WEEK = dt.date(2022, 8, 1)
 
 
-def load_period_once(spark: SparkSession, data_dir: str, target: ReportTable, period: Period,
-                     match_end: bool, groups: Sequence[str]) -> DataFrame:
-    """Append one period's report unless its cutoff is loaded; returns the target."""
+def load_once(target: ReportTable, period: Period, build: Callable[[], DataFrame]) -> DataFrame:
+    """Append the report that ``build`` returns unless the period's cutoff is loaded; returns the target.
+
+    ``build`` is only called for a period that is not loaded.
+    """
     stored = target.read() if target.exists() else None
     cutoff = F.col("fecha_corte")
     if stored is not None and not stored.where(
             is_week_cutoff(cutoff) & (F.to_date(cutoff) == F.lit(period.last_day))).isEmpty():
         return stored
-    t = FleetTables(spark, data_dir)
-    report = build_report(t.tags(), t.vehicles(), t.trips(), t.scores(), period, groups,
-                          match_end=match_end)
+    report = build()
     missing = [c for c in report.columns if c not in stored.columns] if stored is not None else []
     if missing:
         raise MissingColumnError(f"report column(s) {', '.join(missing)} not in the target table")
     return _append_once(target, report)
 
 
+def load_period_once(spark: SparkSession, data_dir: str, target: ReportTable, period: Period,
+                     match_end: bool, groups: Sequence[str]) -> DataFrame:
+    """Append one period's report over the landed tables unless its cutoff is loaded."""
+    t = FleetTables(spark, data_dir)
+    return load_once(target, period, lambda: build_report(
+        t.tags(), t.vehicles(), t.trips(), t.scores(), period, groups, match_end=match_end))
+
+
 def _append_once(target: ReportTable, rows: DataFrame) -> DataFrame:
     """Append ``rows``, computed once, unless there are none; returns the target."""
     rows, scratch = write_scratch(rows, "report")
@@ -64,6 +76,35 @@ def weekly_load_once(spark: SparkSession, data_dir: str, target: ReportTable,
     return load_period_once(spark, data_dir, target, Period.last_week(as_of, tz), False, groups)
 
 
+def weekly_run_from_api(spark: SparkSession, data_dir: str, target: ReportTable,
+                        as_of: str = DEFAULT_AS_OF, groups: Sequence[str] = DEFAULT_GROUPS,
+                        tz: str = LOCAL_TZ, max_tries: int = rp.MAX_TRIES) -> DataFrame:
+    """The scheduled run from the API to the report table: fetch last week, build its report, append it.
+
+    Nothing is fetched for a week that ``target`` holds.  A tags, vehicles or
+    scores request that fails for good stops the run; a failed trips request
+    lands as an error row, and the report goes without that vehicle's trips.
+    """
+    period = Period.last_week(as_of, tz)
+    return load_once(target, period, lambda: _report_from_api(
+        FleetTables(spark, data_dir).replies(), period, groups, max_tries))
+
+
+def _report_from_api(replies: DataFrame, period: Period, groups: Sequence[str], max_tries: int) -> DataFrame:
+    week = F.col("period_start") == period.start_ts
+    resource = F.col("resource")
+    pages, _ = write_scratch(rp.fetch_chains(replies.where(
+        resource.isin("tags", "vehicles") | ((resource == "scores") & week)), max_tries), "fetched-pages")
+    failed = pages.where(F.col("error").isNotNull()).select("resource", "request_key", "page_no", "error").first()
+    if failed:
+        raise RuntimeError(f"{failed.resource} request {failed.request_key}, page {failed.page_no}: {failed.error}")
+    tables = report_inputs(pages)
+    vehicles = dims.attributed_vehicles(tables["tags"], tables["vehicles"], groups)
+    asked = replies.sparkSession.range(1).select(period.start_ts.alias("period_start"), period.end_ts.alias("period_end"))
+    trip_pages, _ = write_scratch(rp.fetch_trips(replies, vehicles, asked, max_tries), "fetched-trips")
+    return build_report(**tables, trips=pg.scan_trip_pages(trip_pages), period=period, groups=groups, trips_in_period=True)
+
+
 def range_load_once(spark: SparkSession, data_dir: str, target: ReportTable,
                     days: Sequence[int] = DEFAULT_RANGE, groups: Sequence[str] = DEFAULT_GROUPS,
                     tz: str = LOCAL_TZ) -> DataFrame:

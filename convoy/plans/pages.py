@@ -64,6 +64,16 @@ def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.page_chain_check(_pages(spark, data_dir))
 
 
+def report_inputs(pages: DataFrame) -> dict[str, DataFrame]:
+    """The report's ``tags``, ``vehicles`` and ``scores`` from raw pages that hold each page once."""
+    return {
+        "tags": pg.scan_tag_pages(pages).select(F.col("tagId").alias("id"), F.col("tagName").alias("name"), "parentTagId"),
+        "vehicles": pg.scan_vehicle_pages(pages).select("id", "name", "tags"),
+        "scores": pg.scan_score_pages(pages).withColumns({
+            "startTime": T.iso_utc(F.col("period_start")), "endTime": T.iso_utc(F.col("period_end"))}),
+    }
+
+
 def report_from_pages(spark: SparkSession, data_dir: str, period_days=DEFAULT_PAGES_WEEK,
                       groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ,
                       errors_path: str | None = None) -> DataFrame:
@@ -79,15 +89,9 @@ def report_from_pages(spark: SparkSession, data_dir: str, period_days=DEFAULT_PA
     pages = pg.latest_landings(_pages(spark, data_dir))
     in_period = F.col("period_start") == period.start_ts
     _quarantined(pages.where(in_period), errors_path)
-    tags = pg.scan_tag_pages(pages).select(F.col("tagId").alias("id"), F.col("tagName").alias("name"),
-                                           "parentTagId")
-    vehicles = pg.scan_vehicle_pages(pages).select("id", "name", "tags")
-    scores = pg.scan_score_pages(pages).where(in_period).withColumns({
-        "startTime": T.iso_utc(F.col("period_start")),
-        "endTime": T.iso_utc(F.col("period_end")),
-    })
+    tables = report_inputs(pages.where(in_period | F.col("resource").isin("tags", "vehicles")))
     trips = pg.scan_trip_pages(pages).where(in_period)
-    return build_report(tags, vehicles, trips, scores, period, groups,
+    return build_report(**tables, trips=trips, period=period, groups=groups,
                         event_types=sc.FIXED_EVENT_TYPES, trips_in_period=True)
 
 

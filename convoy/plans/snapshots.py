@@ -1,4 +1,4 @@
-"""Merging the latest landed tags and vehicles snapshots into their tables.
+"""Merging the latest landed tags and vehicles snapshots into their tables, and the vehicles' tag history.
 
 For every id in a snapshot, the record from the most recently fetched page
 wins (then the larger page id, then the later record); ids missing from the
@@ -11,7 +11,7 @@ the landed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.session import new_work_dir
@@ -63,3 +63,26 @@ def vehicle_snapshot_upsert(spark: SparkSession, data_dir: str,
     kept = stored.join(snap.select("id"), "id", "left_anti")
     merged = updated.select("id", "name", "vin", "tags", "updatedAtTime").unionByName(kept)
     return target.replace(merged)
+
+
+def vehicle_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle had which first tag and parent, from its table row and every landed page record.
+
+    Each row holds until the vehicle's next one; the last is open (``valid_to`` NULL).
+    """
+    t = FleetTables(spark, data_dir)
+    pages = t.pages()
+    first = F.get("tags", 0)
+    tag = F.struct(first["id"].alias("tagId"), first["parentTagId"].alias("parentTagId")).alias("tag")
+    landed = pg.scan_vehicle_pages(pages).join(pages.select("page_id", "fetched_at"), "page_id").select(
+        F.col("id").alias("vehicleId"), F.col("fetched_at").alias("valid_from"), tag,
+        F.struct(F.lit(1).alias("landed"), F.col("page_id").alias("page"), F.col("record_no").alias("record")).alias("rank"))
+    stored = t.vehicles().select(
+        F.col("id").alias("vehicleId"), F.col("updatedAtTime").alias("valid_from"), tag,
+        F.struct(F.lit(0).alias("landed"), F.lit(0).cast("long").alias("page"), F.lit(0).alias("record")).alias("rank"))
+    versions = landed.unionByName(stored).where("vehicleId IS NOT NULL").groupBy("vehicleId", "valid_from").agg(
+        F.max_by("tag", "rank").alias("tag"))
+    in_order = Window.partitionBy("vehicleId").orderBy("valid_from")
+    changed = versions.withColumn("_before", F.lag("tag").over(in_order)).where(~F.col("tag").eqNullSafe(F.col("_before")))
+    return changed.select("vehicleId", "tag.tagId", "tag.parentTagId", "valid_from",
+                          F.lead("valid_from").over(in_order).alias("valid_to"))

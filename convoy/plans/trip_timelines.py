@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.functions.trips import epoch_ms, is_real_driver
+from convoy.functions.trips import epoch_ms, is_real_driver, is_unassigned
 from convoy.operators import intervals as iv
 from convoy.sources.tables import FleetTables
 
@@ -42,3 +42,28 @@ def driver_shifts(spark: SparkSession, data_dir: str, break_hours: float = 4) ->
     return s.select("driverId", F.col("session_no").cast("int").alias("shift_no"),
                     F.timestamp_millis("start").alias("shift_start"), F.timestamp_millis("end").alias("shift_end"),
                     F.col("intervals").alias("trips"), (F.col("busy_ms") / F.lit(3_600_000)).alias("drive_hours"))
+
+
+def suggest_trip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who probably drove each trip without a driver: whoever drove the vehicle both just before and just after.
+
+    A neighbouring trip that several drivers tie for names nobody.
+    """
+    rows = trip_intervals(FleetTables(spark, data_dir).trips(), "vehicleId", "driverId")
+    open_trips = rows.where(is_unassigned(F.col("driverId"))).drop("driverId")
+    driven = rows.where(is_real_driver(F.col("driverId")))
+    only_driver = F.when(F.min("driverId") == F.max("driverId"), F.min("driverId")).alias("value")
+    before = iv.latest_at_or_before(
+        open_trips.withColumn("at", F.col("start")),
+        driven.groupBy("vehicleId", F.col("end").alias("at")).agg(only_driver), "vehicleId").withColumnRenamed("found", "before")
+    both = iv.latest_at_or_before(
+        before.withColumn("at", -F.col("end")),
+        driven.groupBy("vehicleId", (-F.col("start")).alias("at")).agg(only_driver), "vehicleId")
+    previous, following = F.col("before.value"), F.col("found.value")
+    hour = F.lit(3_600_000)
+    return both.select(
+        "vehicleId", F.timestamp_millis("start").alias("start_ts"), F.timestamp_millis("end").alias("end_ts"),
+        previous.alias("previous_driver"), following.alias("next_driver"),
+        F.when(previous == following, previous).alias("suggested_driver"),
+        ((F.col("start") - F.col("before.at")) / hour).alias("gap_before_hours"),
+        ((-F.col("found.at") - F.col("end")) / hour).alias("gap_after_hours"))

@@ -13,6 +13,7 @@ VEHICLES = "fleet_vehicles"
 TRIPS = "vehicle_trips"
 SCORES = "safety_scores"
 PAGES = "api_pages"
+REPLIES = "api_replies"
 RUNS = "run_requests"
 REPORT = "report_history"
 
@@ -46,6 +47,9 @@ class FleetTables:
     def pages(self) -> DataFrame:
         return self._read(PAGES)
 
+    def replies(self) -> DataFrame:
+        return self._read(REPLIES)
+
     def runs(self) -> DataFrame:
         return self._read(RUNS)
 
