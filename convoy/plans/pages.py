@@ -13,7 +13,7 @@ from convoy.functions.time import Period
 from convoy.operators import scores as sc
 from convoy.plans.report import build_report
 from convoy.plans import history, parts
-from convoy.session import new_work_dir
+from convoy.session import new_work_dir, write_scratch
 from convoy.settings import DEFAULT_GROUPS, LOCAL_TZ
 from convoy.sources import pages as pg
 from convoy.sources.tables import FleetTables
@@ -106,7 +106,8 @@ def land_pages_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = (out_dir or new_work_dir(spark, "landed-pages")).rstrip("/")
     raw = _pages(spark, data_dir)
-    latest = pg.latest_landings(raw)
+    ids, _ = write_scratch(pg.latest_landing_ids(raw), "latest-landings")
+    latest = raw.join(ids, "page_id", "left_semi")
     period_key = F.coalesce(T.iso_utc(F.col("period_start")), F.lit("none"))
     tables = {
         "scores": pg.scan_score_pages(latest),

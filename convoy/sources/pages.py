@@ -13,7 +13,7 @@ goes to a quarantine and the job goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,16 +70,20 @@ def ok_pages(pages: DataFrame, resource: str) -> DataFrame:
     return pages.where(_is_ok(resource))
 
 
-def latest_landings(pages: DataFrame) -> DataFrame:
-    """One landing per page: the latest ``fetched_at``, then the largest ``page_id``.
+def latest_landing_ids(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` of each page's latest ``fetched_at``, then largest id.
 
     A page is identified by resource, request key, requested period, page
     number and cursor: trip requests of one vehicle for different periods
     share a request key and are different pages.
     """
-    w = Window.partitionBy("resource", "request_key", "period_start", "page_no", "cursor").orderBy(
-        F.desc("fetched_at"), F.desc("page_id"))
-    return pages.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return pages.groupBy("resource", "request_key", "period_start", "page_no", "cursor").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")).select("page_id")
+
+
+def latest_landings(pages: DataFrame) -> DataFrame:
+    """One landing per page: the latest.  Chosen without the bodies, which are then read once."""
+    return pages.join(latest_landing_ids(pages), "page_id", "left_semi")
 
 
 def _records(pages: DataFrame, resource: str, record: T.StructType, keep: list[str],
