@@ -65,7 +65,7 @@ def base_spans(text: str) -> list[Span]:
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x[-3:]) <= 255 for x in m[0].split("."))]
     for kind, pattern, low, high in (("card", _DIGITS, 13, 19), ("phone", _PHONE, 9, 15)):
         for m in pattern.finditer(text):
-            digits = "".join(c for c in m[0] if "0" <= c <= "9") if m.end() - m.start() < 10_000 else ""
+            digits = re.sub("[^0-9]", "", m[0])
             if low <= len(digits) <= high and (kind == "phone" or luhn(digits)):
                 found.append((kind, *m.span()))
     return found

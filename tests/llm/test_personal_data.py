@@ -27,6 +27,8 @@ def test_patterns_equal_plain_expressions():
     for _ in range(20000):
         text = "".join(rng.choices(parts, k=rng.randrange(14)))
         assert pd.base_spans(text) == plain(text), repr(text)
+    spread = "+49 30" + "(" * 30_000 + "5557163"
+    assert pd.base_spans(spread) == plain(spread) == [("phone", 0, len(spread))]
 
 
 def test_very_long_runs_end_soon():
