@@ -6,6 +6,9 @@ in which windows of every document are compared with the passages by cosine.
 Candidates must then share a long common subsequence of words with the item and
 hold its answer: its rarest words, three at least.  Windows with fewer than two
 such words of any item nearby could not pass and are not projected.
+
+A document that quotes a long run of an item's words verbatim holds part of it,
+whatever the cosine: the hashes of all such runs are looked up exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.arrow_text import MARKS, hashed_rows
+from convoy.llm.arrow_text import MARKS, hashed_rows, shingle_hashes
 from convoy.llm.corpus_sums import corpus_sum
 
 BUCKETS = 1 << 18
@@ -38,6 +41,9 @@ class PassageIndex:
     items: list[np.ndarray]
     answers: list[np.ndarray]
     rare: np.ndarray
+    least_run: int
+    runs: np.ndarray
+    run_owner: np.ndarray
 
 
 def passages_of(words: np.ndarray) -> list[np.ndarray]:
@@ -91,7 +97,26 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - state.bit_count()
 
 
-def build_index(texts: DataFrame, items: list[np.ndarray], idf: np.ndarray, rank: int) -> PassageIndex:
+def runs_of(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every run of ``length`` words; none if there are fewer words."""
+    return shingle_hashes(words, length) if len(words) >= length else words[:0]
+
+
+def quotes(words: np.ndarray, windows: int, index: PassageIndex) -> dict[int, set[int]]:
+    """The items of which a document repeats a whole run of words, by the window that holds the run."""
+    runs, found = runs_of(words, index.least_run), {}
+    if not len(runs) or not len(index.runs):
+        return found
+    at = np.minimum(np.searchsorted(index.runs, runs), len(index.runs) - 1)
+    places = np.flatnonzero(index.runs[at] == runs)
+    if len(places):
+        for window, first in np.unique(np.c_[np.minimum(places // STEP, windows - 1), at[places]], axis=0).tolist():
+            last = np.searchsorted(index.runs, index.runs[first], "right")
+            found.setdefault(window, set()).update(index.run_owner[first:last].tolist())
+    return found
+
+
+def build_index(texts: DataFrame, items: list[np.ndarray], idf: np.ndarray, rank: int, least_run: int) -> PassageIndex:
     """``texts``: the benchmark's text column; ``items``: the same block of items as hashed words."""
     vocabulary = np.unique(np.concatenate(items))
     basis = randomised_basis(texts, vocabulary, idf, rank)
@@ -107,8 +132,11 @@ def build_index(texts: DataFrame, items: list[np.ndarray], idf: np.ndarray, rank
         rare = np.argsort(-idf[kinds & np.uint64(BUCKETS - 1)], kind="stable")
         answers.append(kinds[rare[:max(3, len(kinds) // 4)]])
     latent = np.array(latent, np.float32)
+    runs = [np.unique(runs_of(words, least_run)) for words in items]
+    run_owner, runs = np.repeat(np.arange(len(items)), [len(r) for r in runs]), np.concatenate(runs)
+    order = np.argsort(runs, kind="stable")
     return PassageIndex(idf, vocabulary, basis, latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6),
-                        np.array(owner), items, answers, np.unique(np.concatenate(answers)))
+                        np.array(owner), items, answers, np.unique(np.concatenate(answers)), least_run, runs[order], run_owner[order])
 
 
 def matches(words: np.ndarray, index: PassageIndex, least_cosine: float, least_common: float,
@@ -119,31 +147,41 @@ def matches(words: np.ndarray, index: PassageIndex, least_cosine: float, least_c
     at = np.minimum(np.searchsorted(index.rare, words), len(index.rare) - 1)
     rare = np.r_[0, np.cumsum(index.rare[at] == words)]
     able = rare[np.minimum(ends + STEP, len(words))] - rare[np.maximum(starts - STEP, 0)] >= 2
-    found: dict[int, list] = {}
-    for start, end in zip(starts[able], ends[able]):
+    quoted = quotes(words, len(starts), index)
+    verbatim = set().union(*quoted.values())
+    able[list(quoted)] = True
+    found: dict[int, dict] = {}
+    for n in np.flatnonzero(able):
+        start, end = int(starts[n]), int(ends[n])
         place, x = weighted(words[start:end], index.vocabulary, index.idf)
         cosine = index.latent @ (x @ index.basis[place])
-        for p in np.flatnonzero(cosine >= least_cosine):
-            found.setdefault(int(index.owner[p]), []).append((int(start), int(end), float(cosine[p])))
+        close = cosine >= least_cosine
+        if n in quoted:
+            close |= np.isin(index.owner, list(quoted[n]))
+        for p in np.flatnonzero(close):
+            windows = found.setdefault(int(index.owner[p]), {})
+            windows[start, end] = max(windows.get((start, end), -1.0), float(cosine[p]))
     for i, windows in found.items():
         item, best = index.items[i], (0.0, 0.0)
-        for start, end, _ in windows:
+        for start, end in windows:
             near = words[max(0, start - len(item)):end + len(item)]
             common = common_subsequence(item, near) / len(item)
             answer = float(np.isin(index.answers[i], near).mean())
             best = max(best, (common, answer))
-        if best[0] >= least_common and best[1] >= least_answer:
-            yield i, max(w[2] for w in windows), *best
+        if i in verbatim or best[0] >= least_common and best[1] >= least_answer:
+            yield i, max(windows.values()), *best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4, least_common: float = 0.6,
-                 least_answer: float = 0.5, least_words: int = 5, rank: int = 256, block_items: int = 256, id_col: str = "doc_id",
-                 text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold a benchmark item: id, item id, ``cosine``, ``common`` and ``answer``, one row per pair.
+                 least_answer: float = 0.5, least_words: int = 5, rank: int = 256, block_items: int = 256, least_run: int = 13,
+                 id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Documents that hold a benchmark item or part of it: id, item id, ``cosine``, ``common`` and ``answer``, one row per pair.
 
     ``common`` is the share of the item's words in the longest common
     subsequence with a stretch of the document, ``answer`` the share of its
-    rarest words found there.  Case, punctuation and white space don't count.
+    rarest words found there.  ``least_run`` words of the item in a row are a
+    part of it, whatever these shares.  Case, punctuation and white space don't
+    count.
 
     The benchmark is searched in blocks of ``block_items`` items, so what is
     broadcast stays bounded however large it grows.  Null and empty texts, and
@@ -176,7 +214,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.
         used = [i for i, words in enumerate(hashed) if len(words) >= least_words]
         if not used:
             continue
-        shared = spark.sparkContext.broadcast(build_index(own.select("text"), [hashed[i] for i in used], idf, rank))
+        shared = spark.sparkContext.broadcast(build_index(own.select("text"), [hashed[i] for i in used], idf, rank, least_run))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -19,6 +19,27 @@ def test_common_subsequence():
         assert dc.common_subsequence(a, b) == row[-1]
 
 
+def test_verbatim_parts_of_items_are_found(spark):
+    rng = random.Random(7)
+    common, rare = ["the", "of", "and", "to", "in"], [f"word{i}" for i in range(4000)]
+
+    def prose(n):
+        return [rng.choice(common if rng.random() < 0.5 else rare) for _ in range(n)]
+
+    items = [prose(rng.choice([50, 80, 150])) for _ in range(30)]
+    docs, want = [], []
+    for n in range(200):
+        i, length = rng.randrange(len(items)), rng.choice([8, 13, 14, 20, 30])
+        start, words = rng.randrange(len(items[i]) - length + 1), prose(rng.choice([0, 9, 90, 400]))
+        at = rng.randrange(len(words) + 1)
+        words[at:at] = [w.title() + "." for w in items[i][start:start + length]]
+        docs.append((n, " ".join(words)))
+        want += [(n, i)] if length >= 13 else []
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in dc.contaminated(d, b, block_items=16).collect()) == want
+
+
 def test_planted_items_are_found_and_clean_documents_left(spark):
     rng = random.Random(6)
     common, rare = ["the", "of", "and", "to", "in"], [f"word{i}" for i in range(4000)]
