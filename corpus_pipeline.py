@@ -14,10 +14,13 @@ from convoy.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a language; ``lang`` is filled in where it was missing."""
-    found = language_id.predict(docs.withColumnRenamed("lang", "given"), language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn(
-        "lang", F.coalesce("given", "lang_pred")).select(docs.columns)
+    """Documents whose text has a letter; ``lang`` is filled in where it was missing, if any document names its own."""
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language_id.train(docs)
+    if model is None:
+        return written
+    found = language_id.predict(written.withColumnRenamed("lang", "given"), model)
+    return found.withColumn("lang", F.coalesce("given", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,3 +23,8 @@ def test_no_documents(spark, odd_dir):
     for _, stage in cp.STAGES:
         docs = stage(spark, docs, odd_dir)
         assert docs.count() == 0
+
+
+def test_texts_without_languages_are_kept(spark, odd_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "été", None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, cp.identify_languages(spark, docs, odd_dir).collect())) == [(1, "some words", None), (4, "été", None)]
