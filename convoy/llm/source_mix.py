@@ -62,8 +62,8 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
                 block_words: int = 64, shard_docs: int = 4096, seed: int = 17, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: id, ``size`` (words), ``source_size``, ``target`` and ``taken``.
+                text_col: str = "text", source_col: str = "source", also: Sequence[str] = ()) -> DataFrame:
+    """One row per document: id, ``size`` (words), ``source_size``, ``target``, ``taken`` and the columns in ``also``.
 
     ``taken`` is how many words the mix reads from the document, repeats
     counted: at most ``most`` times its size, possibly part of it.  A source's
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Sources are taken to be few enough for one row each in a single task.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sized, _ = write_scratch(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    sized, _ = write_scratch(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), *also)
                              .withColumn("draw", F.xxhash64(F.lit(seed), F.col("id").cast("string"))), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     shards = F.ceil(F.col("docs") / shard_docs).cast("long")
@@ -95,10 +95,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     cells = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks"))
     cells = apportioned(cells, ["source"], "shard", "shard_size", "source_blocks").select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", (F.col("won") * block_words).alias("words"))
-    ahead = Window.partitionBy("source", "shard").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("source", "shard").orderBy("draw", "id", "size", *also).rowsBetween(Window.unboundedPreceding, -1)
     filled = placed.withColumn("before", F.coalesce(F.sum("size").over(ahead), F.lit(0))).join(
         cells, same(F.col("source"), F.col("_source")) & (F.col("shard") == F.col("_shard")))
     copies = F.when(F.col("shard_size") > 0, F.expr("words div shard_size")).otherwise(0)
     part = F.greatest(F.lit(0), F.least("size", F.col("words") - copies * F.col("shard_size") - F.col("before")))
     return filled.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                         F.least(copies * F.col("size") + part, most * F.col("size")).cast("long").alias("taken"))
+                         F.least(copies * F.col("size") + part, most * F.col("size")).cast("long").alias("taken"), *also)

@@ -23,17 +23,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return found.withColumn("lang", F.coalesce("given", "lang_pred")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``_row``, since ids may be missing or repeat; written, so that it stays the same."""
+    return write_scratch(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")[0]
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles, and of each repeated id."""
-    kept = near_duplicates(docs, shingle_words=5, min_percent=80).where("kept").select("doc_id").distinct()
-    rows = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, shingle_words=5, min_percent=80, id_col="_row").select("_row", "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """Documents that hold no benchmark item and no long quote of one."""
+    rows = numbered(docs)
+    leaks = contaminated(rows, read_table(spark, data_dir, "benchmark"), id_col="_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +52,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the weighted mix reads, with ``taken``: the words it takes of each, repeats counted."""
-    plan = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), "taken")
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rows = numbered(docs)
+    plan = mix_sources(rows, also=["_row"]).where("taken > 0").select("_row", "taken")
+    return rows.join(plan, "_row").select(*docs.columns, "taken")
 
 
 STAGES = [
