@@ -22,18 +22,22 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 16
 WIDTH = PATH_SIZE + WORD_SIZE + 4
-#: Elements whose content is never text of the page, and elements without an end tag.
-HIDDEN_TAGS = frozenset("script style noscript template head title iframe object svg math select textarea button".split())
+#: Elements whose content is never text of the page, those of them that reach to the page's end if nothing closes them, and elements without an end tag.
+HIDDEN_TAGS = frozenset("script style noscript template title iframe textarea".split())
+RAW_TAGS = frozenset(("script", "style"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; any other start or end tag ends a block.
 INLINE_TAGS = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var "
-                        "br wbr img".split())
+                        "br wbr img math mi mn mo ms mtext mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover "
+                        "munderover mmultiscripts mprescripts mtable mtr mtd semantics annotation".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 FRAME_TAGS = frozenset("nav header footer aside form menu dialog".split())
 FRAME_NAMES = re.compile(r"(?:^|[-_ ])(?:nav(?:bar|igation)?|menu|header|footer|side(?:bar)?|ads?|adverts?|advertisement|banner|promo|sponsored|cookies?|"
                          r"notice|consent|comments?|share|social|related|breadcrumbs?|widget|popup|modal|newsletter|subscribe|login)(?:$|[-_ ])", re.I)
 _PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements that end, closed or not, where one of the next line starts.
+_LINE_HOLDERS = frozenset("p button select svg math".split())
 _PARAGRAPH_ENDS = frozenset("p div ul ol dl table section article aside header footer nav main form h1 h2 h3 h4 h5 h6 hr pre blockquote".split())
 
 
@@ -55,6 +59,7 @@ def blocks_of(page: str) -> list[Block]:
     text: list[str] = []
     where: tuple = ()
     at, size = 0, len(page)
+    unclosed: set[str] = set()
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -86,12 +91,17 @@ def blocks_of(page: str) -> list[Block]:
                 if open_[i][0] == tag:
                     del open_[i:]
                     break
-        elif tag in HIDDEN_TAGS and tag != "head":
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at) if not m[2].endswith("/") else m
-            at = end.end() if end else size
+        elif tag in HIDDEN_TAGS:
+            if tag not in unclosed and not m[2].endswith("/"):
+                if end := re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at):
+                    at = end.end()
+                elif tag in RAW_TAGS:
+                    at = size
+                else:  # what follows is the page's text
+                    unclosed.add(tag)
         elif tag not in VOID_TAGS and not m[2].endswith("/"):
-            if tag in _PARAGRAPH_ENDS and any(x[0] == "p" for x in open_):
-                del open_[max(i for i, x in enumerate(open_) if x[0] == "p"):]
+            if tag in _PARAGRAPH_ENDS and any(x[0] in _LINE_HOLDERS for x in open_):
+                del open_[min(i for i, x in enumerate(open_) if x[0] in _LINE_HOLDERS):]
             open_.append((tag, " ".join("".join(x) for x in _NAMES.findall(m[2])) if m[2] else ""))
     flush()
     return found

@@ -16,6 +16,12 @@ def test_blocks():
     assert texts("a < b <!-- c <p>d</p> --> e <div title='>'>f") == ["a < b e", "f"]
     assert texts("") == [] and texts("<p> \n</p>&nbsp;") == [] and texts("<p>cut <a hre") == ["cut <a hre"]
     assert [b.path for b in ht.blocks_of("<div class=x><p>a</div>b")] == [(("div", "x"), ("p", "")), ()]
+    for tag in ("button", "select", "svg", "math", "object", "noscript", "template", "title", "iframe", "textarea"):
+        assert texts(f"<p>a</p><{tag} class=menu><p>b</p><p>c") == ["a", "b", "c"], tag
+        assert tag == "object" or ht.blocks_of(f"<{tag} class=menu><p>b")[0].path == (("p", ""),)
+    assert texts("<p>a<script>b<p>c") == texts("<p>a<style>b<p>c") == ["a"]
+    assert texts("<p>so <math><mi>x</mi> <mo>=</mo> <mn>2</mn></math> holds<button>go</button>") == ["so x = 2 holds", "go"]
+    assert len(texts("<title><p>x" * 20_000)) == 20_000
     assert len(texts("<p>x" * 50_000)) == 50_000 and texts("<" * 100_000) == ["<" * 100_000]
 
 
