@@ -30,7 +30,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+")
 _ANY_DIGIT = re.compile("[0-9]")
 #: Words near a span that speak for and against personal data.
 FOR = re.compile(r"token|secret|passw|api|key|bearer|auth|credential|login|account|iban|card|konto|cuenta|compte", re.I)
@@ -102,7 +102,7 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, list[int],
             -1 if ahead[-1:] in ("/", "#", ".", "_") and ahead else 0,
             -1 if kinds <= 4 or not secret else 1 if kinds >= 10 else 0,  # a number of a card's length with a wrong check digit
         ]
-        yield (kind, a, b), votes, [1.0, secret, length / 32, digits / length, kinds / 16, value[0] == "0",
+        yield (kind, a, b), votes, [1.0, secret, min(length, 200) / 32, digits / length, kinds / 16, value[0] == "0",
                                     after[:1] in ("", " ", "\n", "\"", "'"), *votes]
 
 

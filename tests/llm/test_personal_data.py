@@ -37,6 +37,19 @@ def test_very_long_runs_end_soon():
         list(pd.candidates(text, []))
 
 
+def test_long_secrets_are_redacted(spark):
+    rng = random.Random(10)
+
+    def key(n):  # made up for the test
+        return "".join(rng.choices("0123456789abcdef", k=n))
+
+    rows = [(i, f'my token = "{key(40)}" here' if i % 2 else f"see /build/{'0' * 21}1 or isbn 0000000000001") for i in range(400)]
+    rows += [(400 + i, f'my token = "{key(n)}" here') for i, n in enumerate((200, 201, 900, 50_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pd.redact(docs, pd.learn(docs)).collect()}
+    assert {clean[i] for i in (1, 400, 401, 402, 403)} == {'my token = "[secret]" here'} and clean[0] == rows[0][1]
+
+
 def test_learned_spans_and_redaction(spark):
     rng = random.Random(9)
     rows = []
