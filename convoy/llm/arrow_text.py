@@ -76,7 +76,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _runs(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def word_runs(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every run of bytes outside ``gaps``; runs also end at each of ``cuts``."""
     gap = np.ones(len(data) + 2, bool)
     gap[1:-1] = gaps[data]
@@ -103,7 +103,7 @@ def word_hashes(text: np.ndarray, gaps: np.ndarray = SPACE, lower: bool = True)
         while end < len(text) and not len(after := np.flatnonzero(gaps[text[end:end + _BLOCK]])):
             end = min(len(text), end + _BLOCK)
         end += int(after[0]) if end < len(text) else 0
-        found.append(_runs(text[start:end], np.zeros(0, int), gaps, lower)[1])
+        found.append(word_runs(text[start:end], np.zeros(0, int), gaps, lower)[1])
         start = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -116,7 +116,7 @@ def hashed_rows(column: pa.Array, gaps: np.ndarray = SPACE, lower: bool = True)
     def flush() -> Iterator[np.ndarray | None]:
         ends = np.cumsum([0 if x is None else len(x) for x in waiting])
         data = np.concatenate([x for x in waiting if x is not None] or [np.zeros(0, np.uint8)])
-        starts, hashes = _runs(data, ends[:-1], gaps, lower)
+        starts, hashes = word_runs(data, ends[:-1], gaps, lower)
         places = np.searchsorted(starts, ends)
         for x, i, j in zip(waiting, [0, *places], places):
             yield None if x is None else hashes[i:j]

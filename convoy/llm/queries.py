@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import html_text, language_id, personal_data, quality
+from convoy.llm import html_text, language_id, personal_data, quality, toxicity
 from convoy.llm.decontamination import contaminated
 from convoy.llm.near_duplicates import near_duplicates
 from convoy.llm.nearest import top_inner_products
+from convoy.llm.phrases import collocations
 from convoy.llm.source_mix import mix_sources
 from convoy.llm.token_counts import count_tokens
 from convoy.llm.web_archive import archive_pages
@@ -68,6 +69,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "score", "predicted")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(fold != 2))
+    found = toxicity.score(docs.withColumn("held_out", F.coalesce(fold == 2, F.lit(False))), model)
+    return found.select("doc_id", "held_out", "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur 100 times or more."""
+    return collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
