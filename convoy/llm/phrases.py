@@ -28,7 +28,7 @@ _ENDS[[*b".,;:!?\n\v\f\r"]] = True
 _GAPS = _ENDS.copy()
 _GAPS[[*b" \t"]] = True
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_BLOCK, _GROUP = 1 << 18, 1 << 24
+_BLOCK, _GROUP = 1 << 18, 1 << 22
 _FILTER_BITS = 26
 
 
@@ -76,7 +76,7 @@ def read_words(langs: pa.Array, texts: pa.Array) -> Words:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
-    """Words of each batch of (language, text), in groups that hold about 16 MB of text or one longer text."""
+    """Words of each batch of (language, text), in groups that hold about 4 MB of text or one longer text."""
     for batch in batches:
         size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
         first = 0
