@@ -13,6 +13,7 @@ with an explicit zone.
 from __future__ import annotations
 
 import datetime as dt
+import zoneinfo
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -147,8 +148,6 @@ class Period:
     @staticmethod
     def last_week(as_of: str | dt.datetime, tz: str = LOCAL_TZ) -> "Period":
         """The last complete local Monday-to-Sunday week before ``as_of``."""
-        import zoneinfo
-
         if isinstance(as_of, str):
             as_of = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
         if as_of.tzinfo is None:
@@ -176,6 +175,14 @@ class Period:
     def end_ms(self) -> Column:
         return F.unix_millis(self.end_ts)
 
+    def outer_ms(self) -> tuple[int, int]:
+        """Epoch milliseconds a day before the period and a day after it, as plain numbers for scan filters.
+
+        The spare days cover any difference between the time zone tables of Python and Spark.
+        """
+        zone, day = zoneinfo.ZoneInfo(self.tz), dt.timedelta(days=1)
+        return tuple(int(dt.datetime.combine(d, dt.time(), zone).timestamp()) * 1000 for d in (self.first_day - day, self.last_day + 2 * day))
+
     @property
     def start_iso(self) -> Column:
         return iso_utc(self.start_ts)

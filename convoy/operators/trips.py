@@ -23,10 +23,10 @@ def trips_in_period(trips: DataFrame, period: Period) -> DataFrame:
     wider range on the text lets the Parquet scan skip what other periods hold;
     texts under "1" stay in, as they may have leading zeros.
     """
-    start, low, high = epoch_ms(F.col("startMs")), str(period.start_ms), str(period.end_ms)
+    low, high = map(str, period.outer_ms())
     if len(low) == len(high):
         trips = trips.where(F.col("startMs").between(low, f"{high}.0") | (F.col("startMs") < "1"))
-    return trips.where(start.between(period.start_ms, period.end_ms))
+    return trips.where(epoch_ms(F.col("startMs")).between(period.start_ms, period.end_ms))
 
 
 def flag_trips(trips: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from convoy.sources.versioned_table import VersionedTable
 
 
 def _winners(records: DataFrame, pages: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    stamped = records.join(pages.select("page_id", "fetched_at"), "page_id")
+    # A record without an id has no row to go to.
+    stamped = records.where(F.col(key).isNotNull()).join(pages.select("page_id", "fetched_at"), "page_id")
     order = F.struct("fetched_at", "page_id", "record_no")
     return stamped.groupBy(key).agg(
         F.max_by(F.struct(*fields, "fetched_at"), order).alias("w"))

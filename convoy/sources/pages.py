@@ -60,10 +60,14 @@ def _is_ok(resource: str):
 def is_json(body: Column) -> Column:
     """Whether a text is exactly one JSON value; false for NULL.
 
-    As the only element of an array it must parse whole, so empty bodies and
-    text after the end don't pass, while repeated keys do.
+    It is parsed as the first of two elements of an array, the second being the
+    text's own digest, which the text can't hold: so nothing may follow the
+    value.  Single quotes and numbers like NaN are no JSON; repeated keys are.
     """
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1, F.lit(False))
+    mark = F.md5(body)
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == mark), F.lit(False))
 
 
 def ok_pages(pages: DataFrame, resource: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Page scanning on small made-up landed pages."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from convoy.plans import history, parts
+from convoy.plans import history, parts, snapshots
 from convoy.plans import pages as jobs
 from convoy.sources import pages as pg
+from convoy.sources.versioned_table import VersionedTable
 
 SCHEMA = ("page_id bigint, resource string, request_key string, period_start timestamp, "
           "period_end timestamp, page_no int, cursor string, attempts int, status int, "
@@ -53,13 +55,23 @@ def test_truncated_scores_page_fails(spark):
 
 def test_only_whole_json_counts(spark):
     # Made-up bodies: valid ones, then damaged ones.
-    good = ['{"data": []}', '{"a": 1, "a": 2}', " {} ", '{"data": [{"id": "1"}], "pagination": {}}']
-    bad = ["", "{} tail", '{"data": [', "{},{}", None, "]["]
+    good = ['{"data": []}', '{"a": 1, "a": 2}', " {} ", '{"data": [{"id": "1"}], "pagination": {}}', '"]"', "[1, -2.5e3, null]", '{"a": "\\u00e9 \'NaN\' ]"}']
+    bad = ["", "{} tail", '{"data": [', "{},{}", None, "][", '{"data":[]}]', '{"data":[]}] junk', "{'data':[]}", '{"a":NaN}', '{"a":-Infinity}', "{a: 1}",
+           '{"a":01}', '{"a":1,}', "{}//", '{"a":"\n"}', "[1] , [2", "{}]["]
+
+    def refused(constant):
+        raise ValueError(constant)
+
+    for body in good:
+        json.loads(body, parse_constant=refused)
+    for body in filter(None, bad):
+        with pytest.raises(ValueError):
+            json.loads(body, parse_constant=refused)
     df = spark.createDataFrame([(b,) for b in good + bad], "body string").select(pg.is_json(F.col("body")).alias("ok"))
     assert [r.ok for r in df.collect()] == [True] * len(good) + [False] * len(bad)
 
 
-@pytest.mark.parametrize("body", ["", '{"data": []} tail'])
+@pytest.mark.parametrize("body", ["", '{"data": []} tail', '{"data": []}]', "{'data': []}", '{"data": [{"id": NaN}]}'])
 def test_damaged_tag_page_fails(spark, body):
     broken = (6, "tags", "tags", None, None, 0, None, 1, 200, T1, body, None)
     with pytest.raises(Exception, match="not JSON"):
@@ -115,3 +127,16 @@ def test_chain_check(spark):
             page(14, "open", 0, None, '{"data": [], "pagination": {"has_next_page": true}}'), page(15, "cut", 0, None, '{"data": [')]
     got = {r.request_key: tuple(r)[3:] for r in pg.page_chain_check(_pages(spark, rows)).collect()}
     assert got == {"whole": (3, 2, 3, True), "open": (1, 1, 0, False), "cut": (1, 1, 0, False), "scores:1": (1, 1, 1, True)}
+
+
+def test_snapshot_merges_repeat_without_change(spark, tmp_path):
+    # Made-up snapshots, each with a record that has no id.
+    rows = [(21, "tags", "tags", None, None, 0, None, 1, 200, T1, '{"data": [{"name": "lost"}, {"id": 1, "name": "new"}]}', None),
+            (22, "vehicles", "vehicles", None, None, 0, None, 1, 200, T1, '{"data": [{"name": "lost"}, {"id": 7, "name": "new", "tags": []}]}', None)]
+    data = _folder(spark, tmp_path, _pages(spark, rows))
+    spark.sql("SELECT '1' id, 'old' name, '0' parentTagId, 'text' description").write.parquet(f"{data}/org_tags.parquet")
+    spark.sql(f"SELECT '8' id, 'kept' name, 'x' vin, CAST(NULL AS array<{pg.TAG}>) tags, timestamp'2022-01-01' updatedAtTime").write.parquet(f"{data}/fleet_vehicles.parquet")
+    for merge, expected in ((snapshots.tag_snapshot_upsert, [("1", "new")]), (snapshots.vehicle_snapshot_upsert, [("7", "new"), ("8", "kept")])):
+        target = VersionedTable(spark, f"{data}/{merge.__name__}")
+        for _ in range(3):
+            assert sorted((r.id, r.name) for r in merge(spark, data, target).collect()) == expected
