@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convoy.session import remove_scratch, write_scratch
+from convoy.sources.client import CHAIN, Request
 from convoy.sources.pages import PAGINATION, is_json
 
 MAX_TRIES = 3
@@ -109,3 +110,20 @@ def fetch_trips(replies: DataFrame, vehicles: DataFrame, periods: DataFrame, max
         F.lit("trips").alias("resource"), *_TRIPS, F.lit(0).alias("page_no"), F.lit(_FIRST).alias("cursor"))
     trips = replies.where(F.col("resource") == "trips")
     return _land(requests, _outcomes(trips, _TRIPS, max_tries), _TRIPS, trips, max_tries)
+
+
+def recorded_chains(replies: DataFrame) -> DataFrame:
+    """Every recorded chain with its answers as ``context``, for ``recorded_answer``; the smallest id wins among answers to one try."""
+    answer = F.struct("status", "body")
+    by_try = replies.groupBy("chain_id", "after", "attempt").agg(F.min_by(answer, "reply_id").alias("answer"))
+    answers = by_try.groupBy("chain_id").agg(F.collect_list(F.struct("after", "attempt", "answer.*")).alias("context"))
+    chains = replies.groupBy("chain_id").agg(F.min_by(F.struct(*CHAIN[1:]), "reply_id").alias("chain"))
+    return chains.join(answers, "chain_id").select("chain_id", "chain.*", "context")
+
+
+def recorded_answer(request: Request, timeout_seconds: float) -> tuple[int, str | None] | None:
+    """A client that answers from a chain's recorded answers instead of a network."""
+    for r in request.context:
+        if r["after"] == request.after and r["attempt"] == request.attempt and r["status"] is not None:
+            return r["status"], r["body"]
+    return None

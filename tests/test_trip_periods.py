@@ -9,10 +9,9 @@ WEEK = Period(dt.date(2022, 12, 5), dt.date(2022, 12, 11))
 FIRST, LAST = 1670220000000, 1670824799000
 
 
-def test_scan_gets_text_bounds(spark, sf0001):
-    found = tr.trips_in_period(spark.read.parquet(f"{sf0001}/vehicle_trips.parquet"), WEEK)
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+def test_scan_gets_text_bounds(spark, sf0001, capsys):
+    tr.trips_in_period(spark.read.parquet(f"{sf0001}/vehicle_trips.parquet"), WEEK).explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
     low, high = WEEK.outer_ms()
     assert f"GreaterThanOrEqual(startMs,{low})" in pushed and f"LessThanOrEqual(startMs,{high}.0)" in pushed
     assert low == FIRST - 86_400_000 and high == LAST + 86_401_000
