@@ -108,6 +108,36 @@ def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_
         F.sum("intervals").alias("intervals"), F.sum("busy_ms").alias("busy_ms"), *span)
 
 
+def pairs_at_once(intervals: DataFrame, key: str, part: str, chunk_ms: int = DAY_MS) -> DataFrame:
+    """Every two intervals of one key but different parts that share more than an instant.
+
+    ``intervals`` holds distinct rows of key, part, ``start`` and ``end``.  Returns
+    the key and the structs ``first`` and ``second`` (part, start, end), the
+    second being the one that starts later, then the one with the greater part.
+
+    The second starts within the first, so the first is laid over chunks of
+    time and the second falls into one of them; no key gathers in one task.
+    Long intervals use chunks 64 times as long, or 64 times that, so each
+    covers few.
+    """
+    levels = 4
+    length = F.floor((F.col("end") - F.col("start")) / chunk_ms)
+    level = F.when(length < 64, 0).when(length < 64**2, 1).when(length < 64**3, 2).otherwise(levels - 1)
+    row = F.struct(part, "start", "end")
+
+    def at(ms: Column, n: Column) -> Column:
+        return F.floor(ms / (F.lit(chunk_ms) * F.pow(F.lit(64), n))).cast("long")
+
+    first = intervals.select(key, row.alias("first"), level.alias("_level")).select(
+        key, "first", "_level", F.explode(F.sequence(at(F.col("first.start"), F.col("_level")), at(F.col("first.end"), F.col("_level")))).alias("_chunk"))
+    second = intervals.select(key, row.alias("second"), F.explode(F.array(*map(F.lit, range(levels)))).alias("_level")).withColumn(
+        "_chunk", at(F.col("second.start"), F.col("_level")))
+    a, b = F.col("first"), F.col("second")
+    ordered = (a["start"] < b["start"]) | (a["start"] == b["start"]) & (a[part] < b[part])
+    return first.join(second, [key, "_level", "_chunk"]).where(
+        ordered & (a[part] != b[part]) & (F.least(a["end"], b["end"]) > b["start"])).select(key, "first", "second")
+
+
 def latest_at_or_before(queries: DataFrame, points: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFrame:
     """``queries`` with ``found``: the key's latest point at or before the query's ``at``.
 

@@ -55,14 +55,31 @@ def per_vehicle_counts(trips: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def assignment_ratio(trips: DataFrame, attribution: DataFrame) -> DataFrame:
+def with_dated_parent(trips: DataFrame, tag_history: DataFrame) -> DataFrame:
+    """``trips`` with ``parentTagId``: the parent of its vehicle's first tag when the trip started.
+
+    ``tag_history`` has the spans (vehicleId, parentTagId, valid_from), each
+    valid until the vehicle's next.  A start before the first takes that one;
+    a vehicle without spans, or a trip without a start, has no parent.
+    """
+    spans = tag_history.groupBy(F.col("vehicleId").cast("string").alias("_vehicle")).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "parentTagId"))).alias("_spans"))
+    start = epoch_ms(F.col("startMs"))
+    begun = F.filter("_spans", lambda s: F.unix_micros(s["valid_from"]) <= start * 1000)
+    span = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get("_spans", 0))
+    return trips.join(spans, F.col("vehicleId").cast("string") == F.col("_vehicle"), "left").withColumn(
+        "parentTagId", F.when(start.isNotNull(), span["parentTagId"])).drop("_vehicle", "_spans")
+
+
+def assignment_ratio(trips: DataFrame, attribution: DataFrame, key: str = "vehicleId") -> DataFrame:
     """Per group name: assigned trips, all trips and their share.
 
     Groups that share a name pool their trips.  Trips of vehicles without a
-    group do not count.
+    group do not count.  ``attribution`` names the group of each ``key``, by
+    default the vehicle.
     """
-    counts = per_vehicle_counts(trips).join(attribution.select("vehicleId", "parentTagName"),
-                                            "vehicleId")
+    extra = [key] if key != "vehicleId" else []
+    counts = per_vehicle_counts(trips, *extra).join(attribution.select(key, "parentTagName"), key)
     return counts.groupBy("parentTagName").agg(
         F.sum("assigned").cast("bigint").alias("viajesAsignados"),
         F.sum("trips").cast("bigint").alias("totalViajes"),

@@ -22,7 +22,7 @@ from convoy.operators import dimensions as dims
 from convoy.operators import scores as sc
 from convoy.plans.history import LOCAL_CUTOFF_TIME, cutoff_time, is_week_cutoff
 from convoy.plans.pages import report_inputs
-from convoy.plans.report import PERIOD_KEY, build_period_reports, build_report
+from convoy.plans.report import PERIOD_KEY, build_period_reports, build_report, week_periods
 from convoy.session import remove_scratch, write_scratch
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ
 from convoy.sources import pages as pg
@@ -116,13 +116,6 @@ def range_load_once(spark: SparkSession, data_dir: str, target: ReportTable,
     return load_period_once(spark, data_dir, target, period, True, groups)
 
 
-def _week_periods(spark: SparkSession, mondays: DataFrame, tz: str) -> DataFrame:
-    return mondays.select(
-        T.day_start(F.col("monday"), tz).alias("start_ts"),
-        T.day_last_second(F.date_add("monday", 6), tz).alias("end_ts"),
-        F.lit(False).alias("match_end"))
-
-
 def _discover_types(scores: DataFrame, periods: DataFrame) -> list[str]:
     starts = periods.select(T.iso_utc(F.col("start_ts")).alias("startTime")).distinct()
     return sc.discover_event_types(sc.flatten_score_events(scores.join(starts, "startTime",
@@ -146,7 +139,7 @@ def backfill_missing_weeks(spark: SparkSession, data_dir: str, target: ReportTab
         loaded = target.read().where(is_week_cutoff(F.col("fecha_corte"))).select(
             F.date_sub(F.to_date("fecha_corte"), 6).alias("monday")).distinct()
         mondays = mondays.join(loaded, "monday", "left_anti")
-    periods = _week_periods(spark, mondays, tz)
+    periods = week_periods(mondays, tz)
     t = FleetTables(spark, data_dir)
     types = _discover_types(t.scores(), periods)
     reports = build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
@@ -180,7 +173,7 @@ def restatement_merge(spark: SparkSession, data_dir: str, target: ReportTable,
     # The stale weeks take a full scan of the trips; keep the few rows for the
     # places that use them.
     weeks, weeks_scratch = write_scratch(stale_weeks(t.trips(), loaded, grace_hours, tz), "stale-weeks")
-    periods = _week_periods(spark, weeks, tz)
+    periods = week_periods(weeks, tz)
     types = _discover_types(t.scores(), periods)
     fresh, scratch = write_scratch(
         build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,

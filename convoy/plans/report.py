@@ -16,6 +16,7 @@ Plan shape (all lazy, one action):
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from convoy.operators import dimensions as dims
 from convoy.operators import scores as sc
 from convoy.operators import trips as tr
 from convoy.plans import periods as periods_mod
+from convoy.plans.snapshots import vehicle_tag_history
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ, NO_GROUP_LABEL
 from convoy.sources.tables import FleetTables
 
@@ -44,7 +46,7 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
                  period: Period, groups: Sequence[str] = DEFAULT_GROUPS, match_end: bool = False,
                  event_types: Sequence[str] | None = None,
                  no_group_label: str = NO_GROUP_LABEL, trips_in_period: bool = False,
-                 keep_event_free: bool = False) -> DataFrame:
+                 keep_event_free: bool = False, tag_history: DataFrame | None = None) -> DataFrame:
     """The report of one period from the four input tables.
 
     Score rows are those whose ``startTime`` is the period start in ISO UTC
@@ -53,7 +55,9 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
     found in those rows unless ``event_types`` fixes them.  With
     ``trips_in_period`` the trips are taken as already belonging to the period
     (trips fetched per period); otherwise they are selected by their start.
-    Score rows without an event are left out unless ``keep_event_free``.
+    Score rows without an event are left out unless ``keep_event_free``.  With
+    the vehicles' ``tag_history`` a trip counts for the group its vehicle had
+    when it started, not for today's.
     """
     period_scores = scores.where(F.col("startTime") == period.start_iso)
     if match_end:
@@ -66,10 +70,13 @@ def build_report(tags: DataFrame, vehicles: DataFrame, trips: DataFrame, scores:
         matrix = matrix.unionByName(sc.event_free_scores(period_scores), allowMissingColumns=True)
     group_scores = sc.groups_with_scores(matrix, group_dim)
 
-    vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
-                                                    groups, no_group_label)
     period_trips = trips if trips_in_period else tr.trips_in_period(trips, period)
-    ratios = tr.assignment_ratio(period_trips, vehicle_groups)
+    if tag_history is None:
+        vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
+                                                        groups, no_group_label)
+        ratios = tr.assignment_ratio(period_trips, vehicle_groups)
+    else:
+        ratios = tr.assignment_ratio(tr.with_dated_parent(period_trips, tag_history), group_dim.distinct(), "parentTagId")
 
     return (
         ratios.join(group_scores, "parentTagName", "right")
@@ -105,9 +112,11 @@ def range_report(spark: SparkSession, data_dir: str, days: Sequence[int] = DEFAU
 PERIOD_KEY = ["start_ts", "end_ts", "match_end"]
 
 
-def daily_group_trips(trips: DataFrame, vehicle_groups: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+def daily_group_trips(trips: DataFrame, attribution: DataFrame, tz: str = LOCAL_TZ, key: str = "vehicleId") -> DataFrame:
     """Trips and assigned trips per group name, local start date and ``tail`` flag.
 
+    ``attribution`` names the group of each ``key``, a column of the trips.
+
     ``tail`` marks starts in the last 999 ms of a local day, which lie after a
     period's last second.  Trips are first counted per vehicle and day, so
     the partial aggregation absorbs hot vehicles before the shuffle, and
@@ -120,14 +129,22 @@ def daily_group_trips(trips: DataFrame, vehicle_groups: DataFrame, tz: str = LOC
     parsed = trips.withColumn("start_ms", epoch_ms(F.col("startMs"))).where(start.isNotNull())
     per_vehicle_day = tr.per_vehicle_counts(
         parsed.withColumn("local_date", F.to_date(wall)).withColumn("tail", tail),
-        "local_date", "tail")
+        "local_date", "tail", *([key] if key != "vehicleId" else []))
     return (
-        per_vehicle_day.join(vehicle_groups.select("vehicleId", "parentTagName"), "vehicleId")
+        per_vehicle_day.join(attribution.select(key, "parentTagName"), key)
         .groupBy("parentTagName", "local_date", "tail")
         .agg(F.sum("assigned").alias("assigned"), F.sum("trips").alias("trips"))
     )
 
 
+def week_periods(mondays: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """The local weeks that start on ``monday``, as periods."""
+    return mondays.select(
+        T.day_start(F.col("monday"), tz).alias("start_ts"),
+        T.day_last_second(F.date_add("monday", 6), tz).alias("end_ts"),
+        F.lit(False).alias("match_end"))
+
+
 def period_days(periods: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """One row per period and local day it covers, marking the last day."""
     first = F.to_date(T.local_wall(F.col("start_ts"), tz))
@@ -140,7 +157,8 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
                          trips: DataFrame, scores: DataFrame,
                          groups: Sequence[str] = DEFAULT_GROUPS,
                          event_types: Sequence[str] = tuple(sc.FIXED_EVENT_TYPES),
-                         tz: str = LOCAL_TZ, no_group_label: str = NO_GROUP_LABEL) -> DataFrame:
+                         tz: str = LOCAL_TZ, no_group_label: str = NO_GROUP_LABEL,
+                         tag_history: DataFrame | None = None) -> DataFrame:
     """Report rows for every distinct period of ``periods`` in one plan.
 
     ``periods`` has ``start_ts``, ``end_ts`` (instants at local day bounds) and
@@ -149,7 +167,7 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
 
     Trips reach periods through daily per-group totals joined to the days a
     period covers: an equi-join on the date, never a range join of trips
-    against periods.
+    against periods.  ``tag_history`` works as in ``build_report``.
     """
     p = periods.select(*PERIOD_KEY).distinct().withColumns({
         "start_iso": T.iso_utc(F.col("start_ts")),
@@ -176,9 +194,12 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
     keep = [*PERIOD_KEY, "parentTagId", "parentTagName", *measures, *event_types]
     group_scores = weekly_rows.select(*keep).unionByName(range_rows.select(*keep))
 
-    vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
-                                                    groups, no_group_label)
-    daily = daily_group_trips(trips, vehicle_groups, tz)
+    if tag_history is None:
+        vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
+                                                        groups, no_group_label)
+        daily = daily_group_trips(trips, vehicle_groups, tz)
+    else:
+        daily = daily_group_trips(tr.with_dated_parent(trips, tag_history), group_dim.distinct(), tz, "parentTagId")
     period_trips = (
         period_days(p, tz).join(daily, "local_date")
         .where(~(F.col("tail") & (F.col("local_date") == F.col("last_day"))))
@@ -207,3 +228,14 @@ def multi_period_report(spark: SparkSession, data_dir: str,
                                    tz=tz)
     return runs.select("run_id", *PERIOD_KEY).join(reports, PERIOD_KEY).select(
         "run_id", *report_columns(sc.FIXED_EVENT_TYPES))
+
+
+def report_by_dated_groups(spark: SparkSession, data_dir: str, as_of: str = "2023-02-01T12:00:00Z",
+                           first_week: dt.date = dt.date(2022, 8, 1), groups: Sequence[str] = DEFAULT_GROUPS,
+                           tz: str = LOCAL_TZ) -> DataFrame:
+    """Reports of all complete weeks from ``first_week`` on, each trip counted for the group its vehicle belonged to then."""
+    t = FleetTables(spark, data_dir)
+    mondays = spark.range(1).select(F.explode(F.sequence(
+        F.lit(first_week), F.lit(Period.last_week(as_of, tz).first_day), F.expr("INTERVAL 7 DAYS"))).alias("monday"))
+    return build_period_reports(week_periods(mondays, tz), t.tags(), t.vehicles(), t.trips(), t.scores(), groups, tz=tz,
+                                tag_history=vehicle_tag_history(spark, data_dir)).drop(*PERIOD_KEY)

@@ -67,3 +67,16 @@ def suggest_trip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(previous == following, previous).alias("suggested_driver"),
         ((F.col("start") - F.col("before.at")) / hour).alias("gap_before_hours"),
         ((-F.col("found.at") - F.col("end")) / hour).alias("gap_after_hours"))
+
+
+def driver_double_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that one driver seems to make in two vehicles at once, a sign of shared or forgotten logins."""
+    trips = FleetTables(spark, data_dir).trips().where(is_real_driver(F.col("driverId")))
+    pairs = iv.pairs_at_once(trip_intervals(trips, "vehicleId", "driverId"), "driverId", "vehicleId")
+    swap = F.col("first.vehicleId") > F.col("second.vehicleId")
+    a, b = F.when(swap, F.col("second")).otherwise(F.col("first")), F.when(swap, F.col("first")).otherwise(F.col("second"))
+    overlap = F.least("first.end", "second.end") - F.col("second.start")
+    return pairs.select(
+        "driverId", a["vehicleId"].alias("vehicle_a"), F.timestamp_millis(a["start"]).alias("start_a"), F.timestamp_millis(a["end"]).alias("end_a"),
+        b["vehicleId"].alias("vehicle_b"), F.timestamp_millis(b["start"]).alias("start_b"), F.timestamp_millis(b["end"]).alias("end_b"),
+        (overlap / 60_000).alias("overlap_minutes"))
