@@ -11,6 +11,7 @@ from convoy.functions.trips import is_real_driver
 from convoy.functions.units import MS_PER_HOUR
 from convoy.operators import dimensions as dims
 from convoy.operators import graph
+from convoy.operators.spelling import pairs_within
 from convoy.settings import DEFAULT_GROUPS
 from convoy.sources.tables import FleetTables
 
@@ -89,3 +90,22 @@ def driver_vehicle_pools(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("node_type") == "driver").cast("int")).cast("bigint").alias("pool_drivers"))
     return nodes.join(sizes, "pool_id").select("node_type", "node_id", "pool_id", "pool_vehicles",
                                                "pool_drivers")
+
+
+def alike_tag_names(spark: SparkSession, data_dir: str, groups: Sequence[str] = DEFAULT_GROUPS, edits: int = 2) -> DataFrame:
+    """Pairs of tag names that differ by a slip of spelling: case, outer white space and at most ``edits`` characters.
+
+    Names whose digits differ are different things, such as two depots' numbers.
+    """
+    space = r"\p{IsWhite_Space}+"
+    plain = F.lower(F.regexp_replace("name", f"^{space}|{space}$", ""))
+    names = FleetTables(spark, data_dir).tags().where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("tags")).withColumn("plain", plain)
+    plains = names.select("plain", F.regexp_replace("plain", "[^0-9]", "").alias("digits")).distinct()
+    near = pairs_within(plains, "plain", edits, "digits")
+    # Names of one plain form are alike, too.
+    alike = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance")).unionByName(
+        plains.select(F.col("plain").alias("a"), F.col("plain").alias("b"), F.lit(0).alias("distance")))
+    one, other = (names.select(F.col("plain").alias(p), F.col("name").alias(f"name_{p}"), F.col("tags").alias(f"tags_{p}")) for p in "ab")
+    known = list(groups)
+    return alike.join(one, "a").join(other, "b").where("name_a < name_b").select(
+        "name_a", "name_b", "tags_a", "tags_b", "distance", (F.col("name_a").isin(known) | F.col("name_b").isin(known)).alias("group_name"))

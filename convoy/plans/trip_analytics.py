@@ -91,6 +91,30 @@ def assignment_ratio_trend(spark: SparkSession, data_dir: str,
         (F.col("ratio") - F.col("prev_ratio")).alias("change"))
 
 
+def assignment_change_by_vehicle(spark: SparkSession, data_dir: str,
+                                 groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:
+    """How much each vehicle moved its group's assigned share against the week before.
+
+    A vehicle counts for its assigned trips beyond what the group's mean share
+    of both weeks would give it.  The contributions of a group and week add up
+    to the change of its share, so growth and a better share aren't mixed up.
+    """
+    keys = ["parentTagName", "week_start"]
+    now = _group_week_totals(spark, data_dir, groups, tz).groupBy(*keys, "vehicleId").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("assigned").cast("bigint").alias("assigned"))
+    # Each count appears in its own week and, as the earlier one, in the next.
+    earlier = now.select("parentTagName", F.date_add("week_start", 7).alias("week_start"), "vehicleId",
+                         F.col("trips").alias("prev_trips"), F.col("assigned").alias("prev_assigned"))
+    counts = ["trips", "assigned", "prev_trips", "prev_assigned"]
+    both = now.unionByName(earlier, allowMissingColumns=True).groupBy(*keys, "vehicleId").agg(
+        *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts])
+    totals = both.groupBy(*keys).agg(*[F.sum(c).alias(f"_{c}") for c in counts]).where("_trips > 0 AND _prev_trips > 0")
+    mean = (F.col("_assigned") / F.col("_trips") + F.col("_prev_assigned") / F.col("_prev_trips")) / 2
+    change = ((F.col("assigned") - mean * F.col("trips")) / F.col("_trips")
+              - (F.col("prev_assigned") - mean * F.col("prev_trips")) / F.col("_prev_trips"))
+    return both.join(totals, keys).select(*keys, "vehicleId", *counts, F.round(change, 9).alias("contribution"))
+
+
 def top_unassigned_vehicles(spark: SparkSession, data_dir: str, k: int = 5,
                             groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:
     """Per group name and week, the ``k`` vehicles with most trips without a driver.
