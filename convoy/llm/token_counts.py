@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_REMEMBERED = 400_000
+#: How many runs and words a task remembers, and how long they may be: well under 200 MB together.
+_REMEMBERED, _LONGEST_REMEMBERED = 400_000, 40
 
 
 def read_vocabulary(path: str) -> dict:
@@ -83,12 +84,16 @@ def counter(vocabulary: dict) -> Callable[[str], int]:
         def __missing__(self, word: str) -> int:
             parts = [symbols[b] for b in word.encode()]
             parts[-1] += end
-            self[word] = count = merged_length(parts, ranks)
+            count = merged_length(parts, ranks)
+            if len(word) <= _LONGEST_REMEMBERED:
+                self[word] = count
             return count
 
     class RunCounts(dict):
         def __missing__(self, run: str) -> int:
-            self[run] = count = sum(map(counts.__getitem__, pieces(run)))
+            count = sum(map(counts.__getitem__, pieces(run)))
+            if len(run) <= _LONGEST_REMEMBERED:
+                self[run] = count
             return count
 
     counts, runs = Counts(), RunCounts()
