@@ -17,11 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convoy.llm.arrow_text import hashed_rows
+
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 16
 WIDTH = PATH_SIZE + WORD_SIZE + 4
+_WORDS_SCALE = 2.4
 #: Elements whose content is never text of the page, those of them that reach to the page's end if nothing closes them, and elements without an end tag.
 HIDDEN_TAGS = frozenset("script style noscript template title iframe textarea".split())
 RAW_TAGS = frozenset(("script", "style"))
@@ -124,7 +127,7 @@ def _slot(text: str, size: int) -> tuple[int, float]:
 
 
 def vectors(blocks: list[Block], hide: frozenset[str] = frozenset(), memo: dict | None = None) -> np.ndarray:
-    """One row per block: hashed tag path without the ``hide`` elements, hashed words, length and place."""
+    """One row per block: hashed tag path without the ``hide`` elements, the mean of all its hashed words, length and place."""
     out, memo = np.zeros((len(blocks), WIDTH), np.float32), {} if memo is None else memo
     for i, b in enumerate(blocks):
         key = b.path, hide
@@ -139,11 +142,10 @@ def vectors(blocks: list[Block], hide: frozenset[str] = frozenset(), memo: dict
                 memo.clear()
             memo[key] = row
         out[i, :PATH_SIZE] = memo[key]
-        words = b.text.split(" ", 12)[:12]
-        for w in words:
-            slot, sign = _slot(w.lower(), WORD_SIZE)
-            out[i, PATH_SIZE + slot] += 0.2 * sign
         out[i, -4:] = np.log1p(len(b.text)) / 8, b.text[-1] in ".!?", i / len(blocks), any(t == "a" for t, _ in b.path)
+    for i, h in enumerate(hashed_rows(pa.array([b.text for b in blocks], pa.string()))):
+        signs = (h >> np.uint64(63)) * 2.0 - 1
+        out[i, PATH_SIZE:-4] = _WORDS_SCALE * np.bincount((h % np.uint64(WORD_SIZE)).astype(np.int64), signs, WORD_SIZE) / max(1, len(h))
     return out
 
 
@@ -211,13 +213,13 @@ def padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def fit(pages: list[list[Block]], steps: int = 300, batch: int = 16, rate: float = 0.01) -> Labeller:
-    """A labeller trained on pages whose markup tells some article and some frame text."""
+def fit(pages: list[list[Block]], steps: int = 300, batch: int = 16, rate: float = 0.01) -> Labeller | None:
+    """A labeller trained on pages whose markup tells some article and some frame text; None without such pages."""
     model = Labeller()
-    known = [(p[:400], [markup_label(b) for b in p[:400]]) for p in pages]
+    known = [(p, [markup_label(b) for b in p]) for p in pages]
     known = [(p, y) for p, y in known if 0 in y and 1 in y]
     if not known:
-        return model
+        return None
     first, second = ([np.zeros_like(w) for w in model.weights] for _ in range(2))
     r = np.random.default_rng(43)
     for step in range(1, steps + 1):
@@ -254,37 +256,47 @@ def label(pages: list[list[Block]], model: Labeller) -> list[np.ndarray]:
     return out
 
 
-def train(pages: DataFrame, sample_pages: int = 300, html_col: str = "html") -> Labeller:
-    """A labeller from at most ``sample_pages`` pages, fitted in one task; the draw depends on the pages' content alone."""
+def train(pages: DataFrame, sample_pages: int = 300, most_blocks: int = 400, html_col: str = "html") -> Labeller | None:
+    """A labeller from at most ``sample_pages`` whole pages, fitted in one task; None if no page's markup tells article from frame.
+
+    Drawn by their content alone from the pages that have elements of both
+    kinds, each text once; those of more than ``most_blocks`` blocks are left out.
+    """
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = sorted({t.as_py() for b in batches for t in b.column(0)})
-        yield pa.RecordBatch.from_arrays([pa.array([w.astype(np.float32).tobytes() for w in fit([blocks_of(t) for t in texts]).weights]),
-                                          pa.array(range(6), pa.int32())], ["w", "n"])
-
-    rows = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL")
-    hashed = rows.select("html", F.xxhash64("html").alias("draw"))
-    limit = hashed.select("draw").orderBy("draw").limit(sample_pages).agg(F.max("draw")).first()[0]
-    got = hashed.where(F.col("draw") <= limit).select("html").repartition(1).mapInArrow(fitted, "w binary, n int").collect() if limit is not None else []
+        read = [blocks_of(t) for t in sorted({t.as_py() for b in batches for t in b.column(0)})]
+        if model := fit([p for p in read if len(p) <= most_blocks]):
+            yield pa.RecordBatch.from_arrays([pa.array([w.astype(np.float32).tobytes() for w in model.weights]), pa.array(range(6), pa.int32())], ["w", "n"])
+
+    def has(tags: frozenset[str]) -> Column:
+        return F.col("html").rlike(rf"(?i)<({'|'.join(sorted(tags))})[\s>]")
+
+    hashed = pages.select(F.col(html_col).alias("html")).where(has(ARTICLE_TAGS) & has(FRAME_TAGS)).select("html", F.xxhash64("html").alias("draw"))
+    limit = hashed.select("draw").distinct().orderBy("draw").limit(sample_pages).agg(F.max("draw")).first()[0]
+    if limit is None:
+        return None
+    got = hashed.where(F.col("draw") <= limit).dropDuplicates(["draw"]).select("html").repartition(1).mapInArrow(fitted, "w binary, n int").collect()
     shapes = [w.shape for w in Labeller().weights]
-    return Labeller([np.frombuffer(r.w, np.float32).reshape(shapes[r.n]) for r in sorted(got, key=lambda r: r.n)] or None)
+    return Labeller([np.frombuffer(r.w, np.float32).reshape(shapes[r.n]) for r in sorted(got, key=lambda r: r.n)]) if got else None
 
 
-def extract(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFrame:
+def extract(pages: DataFrame, model: Labeller | None, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``: the main text's blocks, one a line; a column of that name is replaced.
 
     Null and empty pages, and pages without main text, give an empty text.
+    Without a model, all text counts that the markup doesn't call frame.
     """
     from pyspark.sql.pandas.functions import arrow_udf
 
-    shared = pages.sparkSession.sparkContext.broadcast(model.weights)
+    shared = pages.sparkSession.sparkContext.broadcast(model and model.weights)
 
     @arrow_udf("string")
     def main_text(texts: pa.Array) -> pa.Array:
         found = []
         for i in range(0, len(texts), 1000):
             read = [blocks_of(t.as_py() or "") for t in texts[i:i + 1000]]
-            found += ["\n".join(b.text for b, keep in zip(p, kept) if keep) for p, kept in zip(read, label(read, Labeller(shared.value)))]
+            main = label(read, Labeller(shared.value)) if shared.value else [[markup_label(b) != 0 for b in p] for p in read]
+            found += ["\n".join(b.text for b, keep in zip(p, kept) if keep) for p, kept in zip(read, main)]
         return pa.array(found, pa.string())
 
     return pages.withColumn("text", main_text(F.col(html_col)))

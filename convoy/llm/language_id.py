@@ -74,7 +74,8 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
 
     Document frequencies cover every labelled row.  The regression is fitted
     on at most about ``sample_rows`` whole texts, the same number of each
-    language where there are enough; the draw depends on the text alone.
+    language where there are enough; the draw depends on the text alone, and
+    each text counts once.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -94,6 +95,8 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = sorted((lang, text.tobytes()) for b in batches for lang, text in zip(b.column(1).to_pylist(), byte_rows(b.column(0))))
+        if not drawn:
+            return
         y = np.array([languages.index(lang) for lang, _ in drawn])
         x = [features(np.frombuffer(text, np.uint8), idf) for _, text in drawn]
         left_out = np.arange(len(x)) % 5 == 4
@@ -103,8 +106,11 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
         logits = np.array([v @ w[at] for at, v in (x[i] for i in held)]).reshape(-1, len(languages))
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes()]), pa.array([fit_temperature(logits, y[held])])], ["w", "t"])
 
-    sample = rows.where(draw < share[F.col("lang")]).repartition(1)
-    got = sample.mapInArrow(fit, "w binary, t double").first()
+    def fitted(sample: DataFrame):
+        return sample.dropDuplicates(["text", "lang"]).repartition(1).mapInArrow(fit, "w binary, t double").first()
+
+    # A corpus of few different texts may leave none drawn; then one of each language will do.
+    got = fitted(rows.where(draw < share[F.col("lang")])) or fitted(rows.groupBy("lang").agg(F.min_by("text", draw).alias("text")).select("text", "lang"))
     return LanguageModel(languages, idf, np.frombuffer(got.w).reshape(BUCKETS, -1), got.t)
 
 

@@ -97,6 +97,8 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = sorted((text.tobytes(), good) for b in batches for text, good in zip(byte_rows(b.column(0)), b.column(1).to_pylist()))
         good = np.array([g for _, g in drawn], bool)
+        if not len(good):
+            return
         x = [(at, _scaled(at, ratio)) for at in (
             indicators(text, word_hashes(text)) for text in (np.frombuffer(t, np.uint8) for t, _ in drawn))]
         held = np.arange(len(x)) % 4 == 3
@@ -111,7 +113,13 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     good_share, bad_share = sample_rows / 2 / counts
     # The first condition needs the text alone, so it holds before labels are joined and most texts stay where they are.
-    got = rows.where(draw < float(max(good_share, bad_share))).where(draw < F.when(F.col("good"), float(good_share)).otherwise(float(bad_share))).repartition(1).mapInArrow(fit, "w binary, bias double, slope double, offset double").first()
+    drawn = rows.where(draw < float(max(good_share, bad_share))).where(draw < F.when(F.col("good"), float(good_share)).otherwise(float(bad_share)))
+
+    def fitted(sample: DataFrame):
+        return sample.dropDuplicates(["text", "good"]).repartition(1).mapInArrow(fit, "w binary, bias double, slope double, offset double").first()
+
+    # Of few different texts, none may be drawn; then one of each label will do.
+    got = fitted(drawn) or fitted(rows.groupBy("good").agg(F.min_by("text", draw).alias("text")).select("text", "good"))
     return QualityModel(np.r_[np.frombuffer(got.w), ratio], got.bias, got.slope, got.offset) if got else None
 
 

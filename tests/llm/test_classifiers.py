@@ -42,3 +42,12 @@ def test_quality(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and got[602].predicted == 0
     assert quality.train(docs.where("good")) is None
     assert quality.score(docs.limit(2), None).first().score == 0.5
+
+
+def test_one_text_over_and_over(spark):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'the same made-up text' AS text", "'en' AS lang", "id % 2 = 0 AS good")
+    assert {r.lang_pred for r in language_id.predict(docs, language_id.train(docs)).select("lang_pred").distinct().collect()} == {"en"}
+    both = docs.where("good").unionByName(docs.where("NOT good").selectExpr("doc_id", "'### ### $$$' AS text", "lang", "good"))
+    scores = quality.score(both, quality.train(both)).groupBy("good").avg("score").collect()
+    by_label = {r.good: r["avg(score)"] for r in scores}
+    assert by_label[True] > by_label[False]

@@ -71,3 +71,27 @@ def test_main_text(spark):
     assert all(r.text == made[r.page_id][1] for r in got if r.page_id < 200)
     assert all(r.text == "" for r in got if r.page_id >= 900)
     assert ht.extract(pages.limit(0), ht.train(pages.limit(0))).count() == 0
+
+
+def test_late_words_tell_notice_from_article():
+    """Blocks of one look, made up for the test; only their words after the fortieth differ."""
+    rng = random.Random(6)
+
+    def block(kind, tag):
+        start = rng.choices(["tree", "river", "stone", "hill"], k=40)
+        return ht.Block(" ".join(start + rng.choices([["cookies", "accept", "privacy"], ["walked", "morning", "quiet"]][kind], k=40)) + ".", ((tag, ""),))
+
+    def made(n, tagged):
+        kinds = [rng.randrange(2) for _ in range(n)]
+        return [block(k, ["nav", "article"][k] if tagged else "div") for k in kinds], kinds
+
+    model = ht.fit([made(12, True)[0] for _ in range(60)], steps=400)
+    tried = [made(12, False) for _ in range(40)]
+    right = sum(int(got == k) for (_, kinds), found in zip(tried, ht.label([p for p, _ in tried], model)) for got, k in zip(found, kinds))
+    assert right > 0.9 * 40 * 12
+
+
+def test_pages_without_telling_markup(spark):
+    pages = spark.createDataFrame([(1, "<div><p>one</p><div class=menu>go</div></div>"), (2, None)], "page_id long, html string")
+    assert ht.train(pages) is None
+    assert [r.text for r in ht.extract(pages, None).orderBy("page_id").collect()] == ["one", ""]
