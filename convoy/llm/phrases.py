@@ -320,6 +320,10 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
         "lang", _run(F.col("w"), F.col("i"), F.col("m")).alias("phrase"), "a")
     within = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = best.join(within, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer"), F.lit(0)) * 100 < F.col("a") * covered_percent)
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
+    # Ranked in 64 shares first, so that the last ranking gets a bounded number of rows whatever a language holds.
+    by_rank = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*by_rank)
+    best = kept.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*by_rank)
+    return best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
         "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").alias("score"))
