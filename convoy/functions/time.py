@@ -54,6 +54,12 @@ def local_date_from_millis(ms: Column, tz: str = LOCAL_TZ) -> Column:
     return F.to_date(local_wall_from_millis(ms, tz))
 
 
+def after_last_second(ms: Column, tz: str = LOCAL_TZ) -> Column:
+    """Whether epoch milliseconds lie in the last 999 ms of a local day, after a period's last second."""
+    wall = local_wall_from_millis(ms, tz)
+    return (F.hour(wall) == 23) & (F.minute(wall) == 59) & (F.second(wall) == 59) & (F.pmod(ms, F.lit(1000)) > 0)
+
+
 def week_monday(day: Column) -> Column:
     """Monday of the Monday-to-Sunday week holding ``day`` (a date)."""
     return F.date_sub(day, F.weekday(day))

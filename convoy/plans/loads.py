@@ -23,6 +23,7 @@ from convoy.operators import scores as sc
 from convoy.plans.history import LOCAL_CUTOFF_TIME, cutoff_time, is_week_cutoff
 from convoy.plans.pages import report_inputs
 from convoy.plans.report import PERIOD_KEY, build_period_reports, build_report, week_periods
+from convoy.plans.trip_totals import TripTotals
 from convoy.session import remove_scratch, write_scratch
 from convoy.settings import DEFAULT_AS_OF, DEFAULT_GROUPS, DEFAULT_RANGE, LOCAL_TZ
 from convoy.sources import pages as pg
@@ -147,11 +148,15 @@ def backfill_missing_weeks(spark: SparkSession, data_dir: str, target: ReportTab
     return _append_once(target, reports)
 
 
-def stale_weeks(trips: DataFrame, loaded_sundays: DataFrame, grace_hours: int = 24,
+def last_landings(trips: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per local week (``monday``), when its last trip landed."""
+    return with_trip_times(trips, tz).where(F.col("start_ms").isNotNull()).groupBy(
+        F.col("week_start").alias("monday")).agg(F.max("landedAt").alias("last_landed"))
+
+
+def stale_weeks(weeks: DataFrame, loaded_sundays: DataFrame, grace_hours: int = 24,
                 tz: str = LOCAL_TZ) -> DataFrame:
     """Loaded weeks that received a trip more than ``grace_hours`` after their end."""
-    weeks = with_trip_times(trips, tz).where(F.col("start_ms").isNotNull()).groupBy(
-        F.col("week_start").alias("monday")).agg(F.max("landedAt").alias("last_landed"))
     week_end = T.day_last_second(F.date_add("monday", 6), tz)
     late_weeks = weeks.where(F.col("last_landed") > F.timestamp_add("HOUR", F.lit(grace_hours), week_end)).select("monday")
     return late_weeks.join(
@@ -160,9 +165,12 @@ def stale_weeks(trips: DataFrame, loaded_sundays: DataFrame, grace_hours: int =
 
 def restatement_merge(spark: SparkSession, data_dir: str, target: ReportTable,
                       grace_hours: int = 24, groups: Sequence[str] = DEFAULT_GROUPS,
-                      tz: str = LOCAL_TZ) -> DataFrame:
+                      tz: str = LOCAL_TZ, totals: TripTotals | None = None) -> DataFrame:
     """Replace the stored rows of loaded weeks that received late trips with a fresh report.
 
+    With stored trip ``totals`` only the trips landed since their last refresh
+    are read; without them, all trips.
+
     The new rows and all others are published together.  A stale week whose new
     report is empty keeps its old rows.  Rerunning gives the same table.
     """
@@ -170,14 +178,16 @@ def restatement_merge(spark: SparkSession, data_dir: str, target: ReportTable,
     loaded = history.where(is_week_cutoff(F.col("fecha_corte"))).select(
         F.to_date("fecha_corte").alias("load_date")).distinct()
     t = FleetTables(spark, data_dir)
-    # The stale weeks take a full scan of the trips; keep the few rows for the
-    # places that use them.
-    weeks, weeks_scratch = write_scratch(stale_weeks(t.trips(), loaded, grace_hours, tz), "stale-weeks")
+    if totals:
+        totals.refresh(t.trips())
+    landings = totals.last_landings() if totals else last_landings(t.trips(), tz)
+    # Finding the stale weeks is work; keep the few rows for the places that use them.
+    weeks, weeks_scratch = write_scratch(stale_weeks(landings, loaded, grace_hours, tz), "stale-weeks")
     periods = week_periods(weeks, tz)
     types = _discover_types(t.scores(), periods)
     fresh, scratch = write_scratch(
         build_period_reports(periods, t.tags(), t.vehicles(), t.trips(), t.scores(), groups,
-                             event_types=types, tz=tz).drop(*PERIOD_KEY), "restated")
+                             event_types=types, tz=tz, day_counts=totals and totals.day_counts()).drop(*PERIOD_KEY), "restated")
     days = fresh.select(F.to_date("fecha_corte").alias("_day")).distinct()
     stored_week = F.when(is_week_cutoff(F.col("fecha_corte")), F.to_date("fecha_corte"))
     kept = history.join(days, stored_week == F.col("_day"), "left_anti")

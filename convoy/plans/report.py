@@ -123,15 +123,16 @@ def daily_group_trips(trips: DataFrame, attribution: DataFrame, tz: str = LOCAL_
     only vehicle-days meet the vehicle table.
     """
     start = F.col("start_ms")
-    wall = T.local_wall_from_millis(start, tz)
-    tail = ((F.hour(wall) == 23) & (F.minute(wall) == 59) & (F.second(wall) == 59)
-            & (F.pmod(start, F.lit(1000)) > 0))
     parsed = trips.withColumn("start_ms", epoch_ms(F.col("startMs"))).where(start.isNotNull())
     per_vehicle_day = tr.per_vehicle_counts(
-        parsed.withColumn("local_date", F.to_date(wall)).withColumn("tail", tail),
+        parsed.withColumn("local_date", T.local_date_from_millis(start, tz)).withColumn("tail", T.after_last_second(start, tz)),
         "local_date", "tail", *([key] if key != "vehicleId" else []))
+    return _by_group(per_vehicle_day, attribution, key)
+
+
+def _by_group(counts: DataFrame, attribution: DataFrame, key: str) -> DataFrame:
     return (
-        per_vehicle_day.join(attribution.select(key, "parentTagName"), key)
+        counts.join(attribution.select(key, "parentTagName"), key)
         .groupBy("parentTagName", "local_date", "tail")
         .agg(F.sum("assigned").alias("assigned"), F.sum("trips").alias("trips"))
     )
@@ -158,7 +159,8 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
                          groups: Sequence[str] = DEFAULT_GROUPS,
                          event_types: Sequence[str] = tuple(sc.FIXED_EVENT_TYPES),
                          tz: str = LOCAL_TZ, no_group_label: str = NO_GROUP_LABEL,
-                         tag_history: DataFrame | None = None) -> DataFrame:
+                         tag_history: DataFrame | None = None,
+                         day_counts: DataFrame | None = None) -> DataFrame:
     """Report rows for every distinct period of ``periods`` in one plan.
 
     ``periods`` has ``start_ts``, ``end_ts`` (instants at local day bounds) and
@@ -168,6 +170,7 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
     Trips reach periods through daily per-group totals joined to the days a
     period covers: an equi-join on the date, never a range join of trips
     against periods.  ``tag_history`` works as in ``build_report``.
+    With the stored ``day_counts`` of ``TripTotals`` the trips aren't read.
     """
     p = periods.select(*PERIOD_KEY).distinct().withColumns({
         "start_iso": T.iso_utc(F.col("start_ts")),
@@ -197,7 +200,9 @@ def build_period_reports(periods: DataFrame, tags: DataFrame, vehicles: DataFram
     if tag_history is None:
         vehicle_groups = dims.vehicle_group_attribution(dims.vehicle_dimension(vehicles), group_dim,
                                                         groups, no_group_label)
-        daily = daily_group_trips(trips, vehicle_groups, tz)
+        daily = daily_group_trips(trips, vehicle_groups, tz) if day_counts is None else _by_group(day_counts, vehicle_groups, "vehicleId")
+    elif day_counts is not None:
+        raise ValueError("stored counts don't tell when in a day a trip started, as groups of their time need")
     else:
         daily = daily_group_trips(tr.with_dated_parent(trips, tag_history), group_dim.distinct(), tz, "parentTagId")
     period_trips = (

@@ -42,6 +42,9 @@ def _condensed(starts: DataFrame, *keys: str) -> DataFrame:
         F.sum("landed_rows").alias("landed_rows"), F.sum("assigned_rows").alias("assigned_rows"), F.min("latest").alias("latest"))
 
 
+_TAIL = {"tail_rows": "landed_rows", "tail_assigned": "assigned_rows"}
+
+
 class TripTotals:
     """Totals stored under ``path``.  One job at a time may refresh them; readers see the last complete refresh."""
 
@@ -88,22 +91,40 @@ class TripTotals:
         return True
 
     def _totals(self, starts: DataFrame) -> DataFrame:
-        latest = F.col("latest")
+        latest, tail = F.col("latest"), T.after_last_second(F.col("start_ms"), self.tz)
         return _condensed(starts).groupBy("vehicleId", "day").agg(
+            *[F.coalesce(F.sum(F.when(tail, F.col(of))), F.lit(0).cast("long")).alias(c) for c, of in _TAIL.items()],
             F.sum("landed_rows").alias("landed_rows"), F.sum("assigned_rows").alias("assigned_rows"), F.count(F.lit(1)).alias("trips"),
             F.sum(assigned_flag(latest["driverId"])).cast("long").alias("assigned_trips"),
             (F.coalesce(F.sum(latest["distanceMeters"]), F.lit(0)) / 1000).alias("km"),
             (F.coalesce(F.sum(drive_ms(F.col("start_ms"), epoch_ms(latest["endMs"]))), F.lit(0)) / 3_600_000).alias("hours"),
             F.timestamp_micros(-F.min(latest["age"])).alias("last_landed_at"))
 
-    def read(self) -> DataFrame:
-        """One row for each vehicle and local day with trips."""
+    def _stored(self) -> DataFrame:
         newest = {day: r.refresh for r in self._refreshes() for day in r.days}
         if not newest:
-            return self.spark.createDataFrame([], "vehicleId string, day date, landed_rows long, assigned_rows long, trips long, "
-                                                  "assigned_trips long, km double, hours double, last_landed_at timestamp")
+            return self.spark.createDataFrame([], "vehicleId string, day date, tail_rows long, tail_assigned long, landed_rows long, assigned_rows long, "
+                                                  "trips long, assigned_trips long, km double, hours double, last_landed_at timestamp")
         chosen = self.spark.createDataFrame(list(newest.items()), "day date, refresh string")
-        return self._parts("totals", sorted(set(newest.values()))).join(chosen, ["day", "refresh"], "left_semi").select(*COLUMNS)
+        return self._parts("totals", sorted(set(newest.values()))).join(chosen, ["day", "refresh"], "left_semi")
+
+    def read(self) -> DataFrame:
+        """One row for each vehicle and local day with trips."""
+        return self._stored().select(*COLUMNS)
+
+    def day_counts(self) -> DataFrame:
+        """Landed rows (``trips``) and those with a driver (``assigned``) per vehicle and ``local_date``, as ``build_period_reports`` takes them.
+
+        ``tail`` marks starts after a day's last second.
+        """
+        within = F.struct(F.lit(False).alias("tail"), (F.col("landed_rows") - F.col("tail_rows")).alias("trips"),
+                          (F.col("assigned_rows") - F.col("tail_assigned")).alias("assigned"))
+        after = F.struct(F.lit(True).alias("tail"), F.col("tail_rows").alias("trips"), F.col("tail_assigned").alias("assigned"))
+        return self._stored().select("vehicleId", F.col("day").alias("local_date"), F.inline(F.array(within, after))).where("trips > 0")
+
+    def last_landings(self) -> DataFrame:
+        """Per local week (``monday``), when its last trip landed."""
+        return self._stored().groupBy(T.week_monday(F.col("day")).alias("monday")).agg(F.max("last_landed_at").alias("last_landed"))
 
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str, path: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:

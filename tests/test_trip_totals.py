@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import convoy.plans as plans
+from convoy.plans import loads
 from convoy.plans import trip_totals as tt
+from convoy.sources.report_table import ReportTable
 from tests.rows import assert_same, duck, spark_rows
 
 SQL = (Path(plans.__file__).parent / "daily_totals_refresh.sql").read_text()
@@ -66,3 +68,14 @@ def test_reads_only_new_landings(spark, sf001, tmp_path):
     days = len(totals._refreshes()[-1].days)
     totals.refresh(trips.where("landedAt < '2022-12-02'"))
     assert 0 < len(totals._refreshes()[-1].days) < days  # only touched days are worked out anew
+
+
+def test_restatement_from_totals_equals_one_from_trips(spark, sf001, tmp_path):
+    history, merged = spark.read.parquet(f"{sf001}/report_history.parquet"), []
+    totals = tt.TripTotals(spark, str(tmp_path / "stored"))
+    totals.refresh(spark.read.parquet(f"{sf001}/vehicle_trips.parquet").where("landedAt < '2022-11-15'"))  # the merge takes in the rest
+    for name, stored in (("trips", None), ("totals", totals)):
+        target = ReportTable(spark, str(tmp_path / name))
+        target.replace(history)
+        merged.append(spark_rows(loads.restatement_merge(spark, sf001, target, totals=stored)))
+    assert merged[0] == merged[1] != spark_rows(history)
