@@ -86,13 +86,15 @@ def idle_gaps(intervals: DataFrame, key: str, chunk_ms: int = DAY_MS) -> DataFra
         (F.max("gap") / F.lit(3_600_000)).alias("max_idle_hours"))
 
 
-def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_MS) -> DataFrame:
+def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_MS, part: str | None = None) -> DataFrame:
     """Each key's intervals gathered into sessions split by breaks longer than ``break_ms``.
 
     Returns, numbered from 1 per key: ``start``, ``end``, the number of
     intervals and their summed length ``busy_ms``.  Sessions are first formed
     within each chunk, which leaves at most one per break that fits into it;
-    those few rows per key are then joined across chunks.
+    those few rows per key are then joined across chunks.  With ``part``, a
+    column of the intervals, ``rows`` lists the session's intervals in order,
+    as structs of start, end and that column.
     """
     def numbered(df: DataFrame, keys: list[str], out: str) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy("start", "end")
@@ -102,10 +104,12 @@ def sessions(intervals: DataFrame, key: str, break_ms: int, chunk_ms: int = DAY_
 
     span = [F.min("start").alias("start"), F.max("end").alias("end")]
     t = numbered(intervals.withColumn("chunk", chunk_of(F.col("start"), chunk_ms)), [key, "chunk"], "_part")
+    listed = [F.collect_list(F.struct("start", "end", part)).alias("rows")] if part else []
     parts = t.groupBy(key, "chunk", "_part").agg(
-        F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end") - F.col("start")).alias("busy_ms"), *span)
+        F.count(F.lit(1)).alias("intervals"), F.sum(F.col("end") - F.col("start")).alias("busy_ms"), *span, *listed)
+    joined = [F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows")] if part else []
     return numbered(parts, [key], "session_no").groupBy(key, "session_no").agg(
-        F.sum("intervals").alias("intervals"), F.sum("busy_ms").alias("busy_ms"), *span)
+        F.sum("intervals").alias("intervals"), F.sum("busy_ms").alias("busy_ms"), *span, *joined)
 
 
 def pairs_at_once(intervals: DataFrame, key: str, part: str, chunk_ms: int = DAY_MS) -> DataFrame:

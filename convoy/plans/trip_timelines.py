@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from convoy.functions.trips import epoch_ms, is_real_driver, is_unassigned
 from convoy.operators import intervals as iv
+from convoy.operators.sequences import frequent_sequences
 from convoy.sources.tables import FleetTables
 
 
@@ -44,6 +45,15 @@ def driver_shifts(spark: SparkSession, data_dir: str, break_hours: float = 4) ->
                     F.col("intervals").alias("trips"), (F.col("busy_ms") / F.lit(3_600_000)).alias("drive_hours"))
 
 
+def frequent_vehicle_sequences(spark: SparkSession, data_dir: str, min_shifts: int = 20, break_hours: float = 4) -> DataFrame:
+    """Vehicles that drivers often take one after another within a shift, whatever the length of the sequence."""
+    trips = FleetTables(spark, data_dir).trips().where(is_real_driver(F.col("driverId")))
+    shifts = iv.sessions(trip_intervals(trips, "vehicleId", "driverId"), "driverId", int(break_hours * 3_600_000), part="vehicleId")
+    found = frequent_sequences(shifts.select("driverId", F.col("rows.vehicleId").alias("taken")), "taken", "driverId", min_shifts)
+    return found.select(F.array_join("pattern", ">").alias("vehicles"), F.size("pattern").alias("length"),
+                        F.col("sequences").alias("shifts"), F.col("owners").alias("drivers"))
+
+
 def suggest_trip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who probably drove each trip without a driver: whoever drove the vehicle both just before and just after.
 

@@ -39,7 +39,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Run the stream on what is available now, from where its checkpoint left off."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -91,7 +92,7 @@ def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | N
             f"{table}/batch_id={batch_id}")
 
     stream = table_stream(spark, data_dir, TRIPS, files_per_batch)
-    _run(stream.writeStream.foreachBatch(land), f"{work}/_checkpoint")
+    run_available(stream.writeStream.foreachBatch(land), f"{work}/_checkpoint")
     return spark.read.schema(stream.schema).parquet(table).select(*TRIP_COLUMNS)
 
 
@@ -118,7 +119,7 @@ def streaming_assignment_ratio(spark: SparkSession, data_dir: str,
             F.sum("trips").alias("trips"), F.sum("assigned").alias("assigned"))
         totals.withColumn("ratio", F.col("assigned") / F.col("trips")).write.mode("overwrite").parquet(out)
 
-    _run(per_vehicle_counts(trips, "week_start").writeStream.outputMode("complete").foreachBatch(publish),
+    run_available(per_vehicle_counts(trips, "week_start").writeStream.outputMode("complete").foreachBatch(publish),
          f"{work}/_checkpoint")
     return spark.read.parquet(out)
 
@@ -137,7 +138,7 @@ def streaming_score_events(spark: SparkSession, data_dir: str, work_dir: str | N
                                               F.lit(None).cast("bigint").alias("count")))
     events = scores.select("tagId", "startTime", F.inline(F.concat(behaviors, speeding)))
     out = f"{work}/events"
-    _run(events.writeStream.format("parquet").outputMode("append").option("path", out),
+    run_available(events.writeStream.format("parquet").outputMode("append").option("path", out),
          f"{work}/_checkpoint")
     return spark.read.parquet(out)
 
@@ -167,5 +168,5 @@ def streaming_late_trip_alerts(spark: SparkSession, data_dir: str, grace_hours:
         new.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(state)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/_checkpoint")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/_checkpoint")
     return spark.read.parquet(state)
