@@ -146,9 +146,14 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(total + np.uint64(n))
 
 
+def code_points(text: np.ndarray) -> np.ndarray:
+    """The characters of a UTF-8 text in lower case."""
+    return np.frombuffer(text.tobytes().decode(errors="replace").lower().encode("utf-32-le"), np.uint32)
+
+
 def gram_hashes(text: np.ndarray, sizes: Iterable[int]) -> np.ndarray:
-    """32-bit hashes of every run of each number of bytes."""
-    codes = (_BYTE_CODES >> np.uint64(20)).astype(np.uint32)[text]
+    """32-bit hashes of every run of each number of bytes, or of characters if ``text`` holds code points."""
+    codes = (_BYTE_CODES >> np.uint64(20)).astype(np.uint32)[text] if text.dtype == np.uint8 else (mixed(text.astype(np.uint64)) >> np.uint64(20)).astype(np.uint32)
     step, found, total = np.uint32(0x9E3779B1), [], codes
     for size in range(1, max(sizes) + 1):
         if size > 1:

@@ -1,4 +1,4 @@
-"""Sums of long vectors over a whole table, and hashed byte n-grams."""
+"""Sums of long vectors over a whole table, and hashed n-grams."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def corpus_sum(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None],
 
 
 def gram_counts(text: np.ndarray, sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that a text's byte n-grams fall into, and how many fall into each; blocks keep memory small."""
+    """The buckets that a text's n-grams (of bytes or code points) fall into, and how many fall into each; blocks keep memory small."""
     total = np.zeros(buckets, np.int64)
     reach = max(sizes) - 1
     for i in range(0, max(1, len(text)), 1 << 20):

@@ -2,7 +2,7 @@
 
 Follow-the-regularised-leader with elastic-net penalties keeps most weights at
 zero; a temperature fitted on rows left out of training calibrates the scores.
-N-grams are taken from UTF-8 bytes with ASCII letters in lower case.
+N-grams are runs of one to three characters in lower case, whatever their script.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.arrow_text import LOWER, byte_rows
+from convoy.llm.arrow_text import byte_rows, code_points
 from convoy.llm.corpus_sums import corpus_sum, gram_counts
 
 UNKNOWN = "und"
@@ -32,7 +32,7 @@ class LanguageModel:
 
 def features(text: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and TF-IDF values of unit length."""
-    at, count = gram_counts(LOWER[text], SIZES, BUCKETS)
+    at, count = gram_counts(code_points(text), SIZES, BUCKETS)
     value = (1 + np.log(count)) * idf[at]
     return at, value / max(np.sqrt((value**2).sum()), 1e-12)
 
@@ -81,7 +81,7 @@ def train(labelled: DataFrame, sample_rows: int = 4000, text_col: str = "text",
 
     def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for text in byte_rows(batch.column(0)):
-            total[gram_counts(LOWER[text], SIZES, BUCKETS)[0]] += 1
+            total[gram_counts(code_points(text), SIZES, BUCKETS)[0]] += 1
             total[-1] += 1
 
     df = corpus_sum(rows.select("text"), add, BUCKETS + 1)

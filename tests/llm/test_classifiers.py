@@ -26,6 +26,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.predict(docs.limit(5), None).collect()} == {"und"}
 
 
+def test_languages_of_one_other_script(spark):
+    letters = {"xx": "абвгдежзик", "yy": "икклмнопрс"}  # made up, with most letters of their own
+    rng = random.Random(4)
+    rows = [(i, words(rng, letters[lang], rng.randrange(4, 40)).upper(), lang) for i in range(300) for lang in [rng.choice(["xx", "yy"])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.predict(docs.where("doc_id % 5 = 0"), language_id.train(docs.where("doc_id % 5 != 0"))).collect()
+    assert sum(r.lang_pred == r.lang for r in got) > 0.97 * len(got)
+
+
 def test_quality(spark):
     rng = random.Random(2)
     rows = []
