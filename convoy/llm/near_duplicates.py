@@ -38,6 +38,8 @@ SKETCH_SYMBOLS = 64
 SKETCH_DISTANCE = 23
 #: Nodes compared with each other in one step of a task.
 BLOCK = 4096
+#: Shingles of the full sets that a part of a loose group holds; comparing two parts takes some 70 bytes for each.
+PART_SHINGLES = 2_000_000
 _FACTORS = np.random.default_rng(711).integers(0, 2**63, SKETCH_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NIBBLES = np.array([(x & 15 > 0) + (x >> 4 > 0) for x in range(256)], np.uint8)
 
@@ -84,12 +86,12 @@ def _described(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             keys = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * n),
                                             pa.array(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), matrix_column(np.stack(names)),
-                 matrix_column(np.stack(sketches)), keys], ["id", "n_shingles", "node", "sketch", "keys"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), matrix_column(np.stack(names)),
+                 matrix_column(np.stack(sketches)), keys], ["id", "text_key", "n_shingles", "node", "sketch", "keys"])
 
 
-def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted batches cut anew so that no run of equal first columns is split."""
+def groups_of(batches: Iterator[pa.RecordBatch], longest: int | None = None) -> Iterator[pa.Table]:
+    """Sorted batches cut anew so that no run of equal first columns is split, unless it has more than ``longest`` rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -97,6 +99,9 @@ def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         first = batch.column(0).to_numpy(zero_copy_only=False)
         if held and first[-1] == held[0].column(0)[0].as_py():
             held.append(batch)
+            if longest and sum(b.num_rows for b in held) > longest:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
             continue
         cut = int(np.flatnonzero(first != first[-1])[-1]) + 1 if first[0] != first[-1] else 0
         if cut or held:
@@ -123,12 +128,21 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _loose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between nodes under one key whose sketches are close: ``(a, b)`` with a chain for each group."""
-    for table in groups_of(batches):
+    """Links between nodes under one key whose sketches are close: ``(a, b)`` with a chain for each group.
+
+    A key of more than a block of nodes comes in pieces; all of them are linked to its first node.
+    """
+    long_key, hub = None, None
+    for table in groups_of(batches, BLOCK):
         keys = table.column(0).to_numpy()
         nodes, sketches = column_matrix(table.column(1), np.uint64, 2), column_matrix(table.column(2), np.uint8, 32)
+        if keys[0] == long_key:
+            more = nodes[:np.searchsorted(keys != long_key, True)]
+            yield pa.RecordBatch.from_arrays([matrix_column(np.tile(hub, (len(more), 1))), matrix_column(more)], ["a", "b"])
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         sizes = np.diff(np.r_[starts, len(keys)])
+        if keys[-1] != long_key and sizes[-1] > BLOCK:
+            long_key, hub = keys[-1], nodes[starts[-1]]
         length = np.repeat(sizes, sizes)
         a, b = [], []
         for step in range(1, 16):  # short runs, all at once
@@ -154,11 +168,13 @@ def _loose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The full shingle sets of the texts that stand for their node."""
+    """The full shingle sets of the texts that stand for their node, once in a task."""
+    done = set()
     for batch in batches:
         keep, sets = [], []
         for i, (s, node) in enumerate(zip(shingle_sets(batch.column(3), words), batch.column(2).to_pylist())):
-            if set_name(s).tobytes() == node:
+            if node not in done and set_name(s).tobytes() == node:
+                done.add(node)
                 keep.append(i)
                 sets.append(s.tobytes())
         kept = batch.take(pa.array(keep, pa.int64()))
@@ -227,24 +243,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     an empty table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Ids may be missing or repeat; with the text's hash they name one text.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     described, _ = write_scratch(rows.mapInArrow(
         partial(_described, words=shingle_words),
-        f"id {id_type}, n_shingles long, node binary, sketch binary, keys array<long>"), "signatures")
+        f"id {id_type}, text_key long, n_shingles long, node binary, sketch binary, keys array<long>"), "signatures")
     full = described.where("n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("id").alias("first_id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     filed = nodes.select(F.explode("keys").alias("key"), "node", "sketch")
     loose = components(_by_group(filed, ["key"], _loose_links, "a binary, b binary"), "a", "b")
     loose, _ = write_scratch(loose, "loose-groups")
 
-    # Groups beyond a block are cut into parts; every two parts meet in one task.
-    sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    # Groups of more nodes or shingles than a task should hold are cut into parts; every two parts meet in one task.
+    stands = full.groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"))
+    loose, _ = write_scratch(loose.join(stands, "node"), "loose-texts")
+    sizes = loose.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    members = loose.join(sizes, "component").join(full.groupBy("node").agg(F.min("id").alias("first_id")), "node").select(
-        "first_id", "node", F.col("component").alias("loose"),
+    members = loose.join(sizes, "component").select(
+        "first", "node", F.col("component").alias("loose"),
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(
             F.least(x, own).alias("i"), F.greatest(x, own).alias("j"))).alias("places"))
-    texts = members.join(rows, F.col("first_id").eqNullSafe(F.col("id"))).select("places", "loose", "node", "text")
+    texts = members.join(rows, F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.text_key") == F.col("text_key"))).select("places", "loose", "node", "text")
     places = texts.schema["places"].dataType.simpleString()
     sets = texts.mapInArrow(partial(_sets, words=shingle_words), f"part {places}, loose binary, node binary, sets binary")
     parts = sets.select(F.explode("part").alias("p"), "loose", "node", "sets").select(

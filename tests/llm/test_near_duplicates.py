@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from convoy.llm import near_duplicates as nd
@@ -74,3 +75,25 @@ def test_overlap_counts():
     sets = [np.unique(rng.integers(0, 5000, n)).astype(np.uint64) for n in (1, 50, 3000, 4000, 4000)]
     want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
     assert nd.overlaps(sets).tolist() == want
+
+
+@pytest.mark.parametrize("limit", ["BLOCK", "PART_SHINGLES"])
+def test_missing_and_repeated_ids(spark, monkeypatch, limit):
+    monkeypatch.setattr(nd, limit, 50)
+    rows = [(None if i % 2 else 7, t) for i, t in made_up()]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, brute(rows, 3, 85)))
+
+
+def test_a_key_of_very_many_nodes_comes_in_pieces(monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 20)
+    rng = np.random.default_rng(6)
+    keys = np.repeat([1, 2, 3, 4], [3, 70, 1, 25])
+    nodes, sketches = np.c_[np.arange(99), np.arange(99)].astype(np.uint64), rng.integers(0, 256, (99, 32)).astype(np.uint8)
+    table = pa.record_batch([pa.array(keys), nd.matrix_column(nodes), nd.matrix_column(sketches)], ["key", "node", "sketch"])
+    parent = list(range(99))
+    for batch in nd._loose_links(table.slice(i, 8) for i in range(0, 99, 8)):
+        for a, b in zip(*(nd.column_matrix(c, np.uint64, 2)[:, 0].tolist() for c in batch.columns)):
+            old, new = parent[b], parent[a]
+            parent = [new if x == old else x for x in parent]
+    assert len(set(parent[3:73])) == len(set(parent[74:])) == 1 and len(set(parent)) == 6
