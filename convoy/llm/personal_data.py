@@ -1,8 +1,10 @@
 """Personal data in texts: fixed patterns, and more spans learned by weak supervision.
 
 Four patterns (e-mail and IP addresses, card and phone numbers) always count.
-Other suspicious stretches, account numbers and access secrets, are candidates
-on which simple labelers vote: shapes, word lists and the surroundings.
+Other suspicious stretches are candidates on which simple labelers vote:
+shapes, check digits, word lists and the surroundings.  They are account
+numbers, access secrets, IBANs, national numbers written as 3-2-4 digits and
+phone numbers without a country code.
 Expectation-maximisation over all vote patterns of the corpus estimates how
 reliable each labeler is; a logistic span classifier trained on the resulting
 probabilities decides.
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from convoy.session import write_scratch
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-LEARNED_KINDS = ("account", "secret")
+LEARNED_KINDS = ("account", "secret", "iban", "national", "local_phone")
 KINDS = BASE_KINDS + LEARNED_KINDS
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -31,10 +33,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_NATIONAL = re.compile(r"(?<![0-9+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_LOCAL_PHONE = re.compile(r"(?<![0-9+/.-])(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ /-])[0-9]{3,4}[ -]?[0-9]{4}(?![0-9/-])")
 _ANY_DIGIT = re.compile("[0-9]")
 #: Words near a span that speak for and against personal data.
 FOR = re.compile(r"token|secret|passw|api|key|bearer|auth|credential|login|account|iban|card|konto|cuenta|compte", re.I)
 AGAINST = re.compile(r"isbn|issn|doi|version|build|commit|checksum|sha\d|md5|page|figure|order|https?:", re.I)
+#: Words ahead of a short number that tell what it is.
+NAMED = {"national": re.compile(r"ssn|social|security|tax|national|passport|\bid\b", re.I),
+         "local_phone": re.compile(r"phone|\btel|call|mobile|\bfax|ruf|tél|móvil", re.I)}
 
 Span = tuple[str, int, int]
 
@@ -71,6 +79,12 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def valid_iban(value: str) -> bool:
+    """Whether an IBAN's check digits are right."""
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, list[int], list[float]]]:
     """Further suspicious spans with the labelers' votes and the classifier's features.
 
@@ -82,10 +96,17 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, list[int],
     if not _ANY_DIGIT.search(text):
         return
     taken = [(a, b) for _, a, b in known]
-    spans = [("secret", *m.span()) for m in _SECRET.finditer(text) if re.search("[A-Za-z]", m[0])]
+
+    def free(m: re.Match) -> bool:
+        return not any(m.start() < b and a < m.end() for a, b in taken)
+
+    spans = [("iban", *m.span()) for m in _IBAN.finditer(text) if valid_iban(m[0])]
+    ibans = {a for _, a, _ in spans}
+    spans += [("secret", *m.span()) for m in _SECRET.finditer(text) if m.start() not in ibans and re.search("[A-Za-z]", m[0])]
     taken += [(a, b) for _, a, b in spans]
-    spans += [("account", *m.span()) for m in _DIGITS.finditer(text) if 13 <= m.end() - m.start() <= 30
-              and not any(m.start() < b and a < m.end() for a, b in taken)]
+    spans += [("account", *m.span()) for m in _DIGITS.finditer(text) if 13 <= m.end() - m.start() <= 30 and free(m)]
+    for kind, pattern in (("national", _NATIONAL), ("local_phone", _LOCAL_PHONE)):
+        spans += [(kind, *m.span()) for m in pattern.finditer(text) if free(m)]
     for kind, a, b in spans:
         value, ahead, after = text[a:b], text[max(0, a - 30):a], text[b:b + 2]
         digits = sum(c.isdigit() for c in value)
@@ -96,13 +117,14 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, list[int],
         votes = [
             int(secret and length in (32, 40, 64)),
             int(secret and bool(re.fullmatch("[0-9a-f]+|[A-Z0-9]+", value))),
-            1 if FOR.search(ahead) else 0,
+            1 if NAMED.get(kind, FOR).search(ahead) else 0,
             -1 if AGAINST.search(ahead) else 0,
             1 if re.search(r"[=:]\s*[\"']?\Z", ahead) else 0,
             -1 if ahead[-1:] in ("/", "#", ".", "_") and ahead else 0,
-            -1 if kinds <= 4 or not secret else 1 if kinds >= 10 else 0,  # a number of a card's length with a wrong check digit
+            # An IBAN's check digits are right; an account number has a card's length but a wrong check digit.
+            1 if kind == "iban" else 0 if kind in NAMED else -1 if kinds <= 4 or not secret else 1 if kinds >= 10 else 0,
         ]
-        yield (kind, a, b), votes, [1.0, secret, min(length, 200) / 32, digits / length, kinds / 16, value[0] == "0",
+        yield (kind, a, b), votes, [1.0, secret, kind == "iban", kind in NAMED, min(length, 200) / 32, digits / length, kinds / 16, value[0] == "0",
                                     after[:1] in ("", " ", "\n", "\"", "'"), *votes]
 
 

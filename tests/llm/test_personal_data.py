@@ -69,3 +69,27 @@ def test_learned_spans_and_redaction(spark):
     assert clean[1] == 'my token = "[secret]" here' and clean[3] == "mail [email] now" and clean[400] is None and clean[401] == ""
     assert pd.learn(docs.limit(0)) is None and pd.find(docs.limit(0), None).count() == 0
     assert pd.redacted("abcdef", [("ip", 1, 3), ("card", 2, 4), ("email", 5, 6)]) == "a[ip]e[email]"
+
+
+def test_further_kinds_are_found_by_their_surroundings(spark):
+    rng = random.Random(11)
+
+    def digits(n):  # every number is made up for the test
+        return "".join(rng.choices("0123456789", k=n))
+
+    def iban():
+        rest = digits(18)
+        return f"DE{98 - int(rest + '131400') % 97:02d}{rest}"
+
+    makers = [
+        lambda: ("iban", "pay to account ", iban()),
+        lambda: ("national", "her social security number ", f"{digits(3)}-{digits(2)}-{digits(4)}"),
+        lambda: ("local_phone", "please call ", f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        lambda: (None, "see version ", f"{digits(3)}-{digits(2)}-{digits(4)}"),
+        lambda: (None, "order ", f"{digits(3)} {digits(3)} {digits(4)}"),
+    ]
+    made = [makers[i % 5]() for i in range(1000)]
+    docs = spark.createDataFrame([(i, f"{ahead}{value} today") for i, (_, ahead, value) in enumerate(made)], "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.learned] for r in pd.find(docs, pd.learn(docs)).collect()}
+    for i, (kind, ahead, value) in enumerate(made):
+        assert got[i] == ([(kind, len(ahead), len(ahead) + len(value))] if kind else []), made[i]
