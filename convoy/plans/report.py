@@ -146,11 +146,11 @@ def week_periods(mondays: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         F.lit(False).alias("match_end"))
 
 
-def period_days(periods: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """One row per period and local day it covers, marking the last day."""
+def period_days(periods: DataFrame, tz: str = LOCAL_TZ, *more: str) -> DataFrame:
+    """One row per period and local day it covers, marking the last day; with ``more`` columns of ``periods``."""
     first = F.to_date(T.local_wall(F.col("start_ts"), tz))
     last = F.to_date(T.local_wall(F.col("end_ts"), tz))
-    return periods.select(*PERIOD_KEY, F.explode(F.sequence(first, last)).alias("local_date"),
+    return periods.select(*PERIOD_KEY, *more, F.explode(F.sequence(first, last)).alias("local_date"),
                           last.alias("last_day"))
 
 

@@ -4,68 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.functions import time as T
-from convoy.functions.trips import drive_ms, epoch_ms
+from convoy.functions.trips import assigned_flag, drive_ms, epoch_ms
 from convoy.operators import dimensions as dims
-from convoy.operators.trips import per_vehicle_counts
 from convoy.plans.periods import run_periods
 from convoy.plans.report import PERIOD_KEY, period_days
 from convoy.session import write_scratch
 from convoy.settings import DEFAULT_GROUPS, LOCAL_TZ
 from convoy.sources.tables import FleetTables
 
-_DAY_US = 86_400_000_000
+def counts_as_known(trips: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each question, its days' trips by group name: those landed by then (``known``) and all (``final``), each with ``assigned`` and ``trips``.
 
-
-def known_from(trips: DataFrame, asked_us: DataFrame) -> DataFrame:
-    """``trips`` with ``known_us``: the first instant at which a question could have met the row.
-
-    ``asked_us`` holds the instants of the questions, in epoch microseconds.
-    A row landed on a day of questions is known from the first of them at or
-    after its landing, any other row from the end of its day.  So rows fall
-    into few classes, whatever their number, and ``known_us <= asked`` says
-    exactly whether a row had landed.
+    ``trips`` has parentTagName, local_date, ``tail`` (started after the day's last second), at_us (when it landed) and assigned (0 or 1);
+    ``questions`` a row for each run_id, parentTagName and local_date, with at_us and ``whole`` (the tail counts, too).
+    Both meet in the order of time, so one running total per group and day answers all its questions.
     """
-    day = F.floor(F.col("asked_us") / _DAY_US)
-    by_day = asked_us.groupBy(day.alias("_day")).agg(F.sort_array(F.collect_set("asked_us")).alias("_asked"))
-    landed = F.unix_micros("landedAt")
-    first = F.get(F.filter("_asked", lambda at: at >= landed), 0)
-    return trips.withColumn("_day", F.floor(landed / _DAY_US)).join(by_day, "_day", "left").withColumn(
-        "known_us", F.coalesce(first, (F.col("_day") + 1) * _DAY_US)).drop("_day", "_asked")
+    events = trips.withColumn("trips", F.lit(1)).unionByName(questions, allowMissingColumns=True)
+    by_time = Window.partitionBy("parentTagName", "local_date").orderBy("at_us", F.col("run_id").isNotNull())
+    frames = {"known": by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+              "final": by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    sums = {f"{kind}_{count}{part}": F.sum(F.when(F.col("tail") == (part == "_tail"), F.col(count))).over(frame)
+            for kind, frame in frames.items() for count in ("assigned", "trips") for part in ("", "_tail")}
+    return events.select("run_id", "parentTagName", "whole", *[x.alias(c) for c, x in sums.items()]).where("run_id IS NOT NULL").groupBy(
+        "run_id", "parentTagName").agg(*[
+            F.sum(F.coalesce(c, F.lit(0)) + F.when(F.col("whole"), F.coalesce(f"{c}_tail", F.lit(0))).otherwise(0)).cast("bigint").alias(c)
+            for c in sums if not c.endswith("_tail")])
 
 
 def reports_as_known(spark: SparkSession, data_dir: str, groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:
-    """Each group's assigned share for every requested run, as known when it was asked for and as known today.
-
-    Trips are counted per vehicle, day and landing class before they meet the
-    vehicles or the requests.
-    """
+    """Each group's assigned share for every requested run, as known when it was asked for and as known today."""
     t = FleetTables(spark, data_dir)
-    runs = run_periods(t.runs(), tz).where("valid").withColumn("asked_us", F.unix_micros("as_of"))
+    runs = run_periods(t.runs(), tz).where("valid")
     start = F.col("start_ms")
-    trips = known_from(t.trips().withColumn("start_ms", epoch_ms(F.col("startMs"))).where(start.isNotNull()), runs.select("asked_us"))
-    counts = per_vehicle_counts(
-        trips.withColumn("local_date", T.local_date_from_millis(start, tz)).withColumn("tail", T.after_last_second(start, tz)),
-        "local_date", "tail", "known_us")
     vehicles = dims.attributed_vehicles(t.tags(), t.vehicles(), groups).select("vehicleId", "parentTagName")
-    daily = counts.join(vehicles, "vehicleId").groupBy("parentTagName", "local_date", "tail", "known_us").agg(
-        F.sum("assigned").alias("assigned"), F.sum("trips").alias("trips"))
-    days = period_days(runs.select(*PERIOD_KEY).distinct(), tz)
-    by_period = days.join(daily, "local_date").where(~(F.col("tail") & (F.col("local_date") == F.col("last_day")))).groupBy(
-        *PERIOD_KEY, "parentTagName", "known_us").agg(F.sum("assigned").alias("assigned"), F.sum("trips").alias("trips"))
-
-    def total(count: str, known: bool):
-        value = F.when(F.col("known_us") <= F.col("asked_us"), F.col(count)).otherwise(0) if known else F.col(count)
-        return F.sum(value).cast("bigint").alias(f"{'known' if known else 'final'}_{'total' if count == 'trips' else count}")
-
-    found = runs.select("run_id", "asked_us", *PERIOD_KEY).join(by_period, PERIOD_KEY).groupBy("run_id", "parentTagName").agg(
-        *[total(count, known) for known in (True, False) for count in ("assigned", "trips")])
+    trips = t.trips().withColumn("start_ms", epoch_ms(F.col("startMs"))).where(start.isNotNull()).select(
+        "vehicleId", T.local_date_from_millis(start, tz).alias("local_date"), T.after_last_second(start, tz).alias("tail"),
+        F.unix_micros("landedAt").alias("at_us"), assigned_flag(F.col("driverId")).alias("assigned"))
+    days = period_days(runs.select("run_id", "as_of", *PERIOD_KEY), tz, "run_id", "as_of")
+    questions = days.crossJoin(F.broadcast(vehicles.select("parentTagName").distinct())).select(
+        "run_id", "parentTagName", "local_date", F.unix_micros("as_of").alias("at_us"), (F.col("local_date") < F.col("last_day")).alias("whole"))
+    found = counts_as_known(trips.join(vehicles, "vehicleId").drop("vehicleId"), questions).where("final_trips > 0")
     return found.select("run_id", "parentTagName", *[x for kind in ("known", "final") for x in (
-        f"{kind}_assigned", f"{kind}_total",
-        F.try_divide(F.col(f"{kind}_assigned"), F.col(f"{kind}_total")).alias(f"{kind}_ratio"))])
+        f"{kind}_assigned", F.col(f"{kind}_trips").alias(f"{kind}_total"),
+        F.try_divide(F.col(f"{kind}_assigned"), F.col(f"{kind}_trips")).alias(f"{kind}_ratio"))])
 
 
 def duration_summaries(trips: DataFrame, vehicles: DataFrame, tz: str = LOCAL_TZ, size: int = 1024) -> DataFrame:

@@ -73,3 +73,19 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None):
         only_d = list((drows - srows).elements())[:5]
         raise AssertionError(f"{sum(srows.values())} vs {sum(drows.values())} rows;\n"
                              f" only spark: {only_s}\n only duck: {only_d}")
+
+
+def shuffled_rows(df) -> int:
+    """Runs ``df`` and adds up the rows that its shuffles wrote."""
+    df.collect()
+
+    def written(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return written(node.plan())
+        own, parts = node.metrics().get("shuffleRecordsWritten"), node.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(written(parts.apply(i)) for i in range(parts.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
