@@ -67,11 +67,25 @@ def duration_summaries(trips: DataFrame, vehicles: DataFrame, tz: str = LOCAL_TZ
 
 
 def duration_quantiles(periods: DataFrame, summaries: DataFrame, tz: str = LOCAL_TZ, size: int = 1024) -> DataFrame:
-    """Trips and median, 90th and 99th percentile minutes per period and group name, from daily summaries alone."""
-    merged = period_days(periods.select(*PERIOD_KEY).distinct(), tz).join(summaries, "local_date").groupBy(*PERIOD_KEY, "parentTagName").agg(
-        F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
-    return merged.select(*PERIOD_KEY, "parentTagName", "trips", *[
-        F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100)).alias(f"p{q}_min") for q in (50, 90, 99)])
+    """Trips and median, 90th and 99th percentile minutes per period and group name, from daily summaries alone.
+
+    Periods that begin on the same day share one running merge, so summaries
+    are merged once per first day, however many periods there are.
+    """
+    asked = periods.select(*PERIOD_KEY).distinct().select(
+        *PERIOD_KEY, *[F.to_date(T.local_wall(F.col(c), tz)).alias(day) for c, day in (("start_ts", "first_day"), ("end_ts", "last_day"))])
+    days = asked.groupBy("first_day").agg(F.max("last_day").alias("until")).select(
+        "first_day", F.explode(F.sequence("first_day", "until")).alias("local_date"))
+    in_order = Window.partitionBy("first_day", "parentTagName").orderBy("local_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = days.join(summaries, "local_date").select(
+        "first_day", "parentTagName", "local_date", F.lead("local_date").over(in_order).alias("next_date"),
+        F.sum("trips").over(so_far).alias("trips"), F.kll_merge_agg_double("sketch", size).over(so_far).alias("sketch")).select(
+        "first_day", "parentTagName", "local_date", "next_date", "trips", *[
+            F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100)).alias(f"p{q}_min") for q in (50, 90, 99)])
+    # A period's answer is that of its last day with trips.
+    return asked.join(merged, "first_day").where("local_date <= last_day AND (next_date IS NULL OR next_date > last_day)").select(
+        *PERIOD_KEY, "parentTagName", "trips", "p50_min", "p90_min", "p99_min")
 
 
 def requested_duration_quantiles(spark: SparkSession, data_dir: str, groups: Sequence[str] = DEFAULT_GROUPS, tz: str = LOCAL_TZ) -> DataFrame:

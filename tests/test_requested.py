@@ -47,3 +47,22 @@ def test_known_shares_grow_with_requests_not_their_square(spark, sf0001, tmp_pat
 
     few, many = asked(100), asked(400)
     assert 0 < many < 5 * few
+
+
+def test_periods_from_one_day_share_their_merges(spark):
+    days, ends = 64, 8
+    summaries = spark.range(days * 50).selectExpr("'A' AS parentTagName", f"date_add(date'2022-08-01', int(id % {days})) AS local_date", "double(id) AS minutes").groupBy(
+        "parentTagName", "local_date").agg(F.count("*").alias("trips"), F.kll_sketch_agg_double("minutes", 1024).alias("sketch")).localCheckpoint()
+    periods = spark.range(days * ends).selectExpr(
+        "timestamp'2022-08-01 05:00:00' AS start_ts", f"timestamp'2022-08-02 04:59:59' + make_dt_interval(int(id % {days})) AS end_ts",
+        "id % 2 = 0 AS match_end").distinct().localCheckpoint()
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = requested.duration_quantiles(periods, summaries, "America/Mexico_City")
+        merged = found.select("trips", "p50_min", "end_ts")
+        assert shuffled_rows(merged) < 7 * days
+        assert {r.trips for r in merged.collect()} == {50 * (i + 1) for i in range(days)}
+    finally:
+        spark.conf.set(threshold, before)
