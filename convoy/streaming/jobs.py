@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.functions import time as T
@@ -21,11 +21,13 @@ from convoy.functions.trips import epoch_ms, with_trip_times
 from convoy.operators import dimensions as dims
 from convoy.operators.scores import MAX_SPEED
 from convoy.operators.trips import per_vehicle_counts
-from convoy.plans.quality import TRIP_COLUMNS, _nulls_last
+from convoy.plans.quality import TRIP_COLUMNS
 from convoy.session import new_work_dir
 from convoy.settings import DEFAULT_GROUPS, LOCAL_TZ
 from convoy.sources.tables import SCORES, TRIPS, FleetTables, read_table
 
+_DAY_ROWS = 1_000_000
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
@@ -78,18 +80,17 @@ def streaming_trip_landing(spark: SparkSession, data_dir: str, work_dir: str | N
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("startMs").isNull()).write.mode("overwrite").parquet(
             f"{quarantine}/batch_id={batch_id}")
-        rank = F.struct(F.col("landedAt").alias("k"), *[
-            e.alias(f"t{i}") for i, e in enumerate(_nulls_last(
-                "endMs", "driverId", "distanceMeters", "startAddress", "endAddress"))],
-            *[F.col(c).alias(c) for c in TRIP_COLUMNS])
-        first = (batch.where(F.col("startMs").isNotNull()).groupBy("vehicleId", "startMs")
-                 .agg(F.min(rank).alias("w")).select(*[F.col(f"w.{c}").alias(c) for c in TRIP_COLUMNS]))
+        new = batch.where(F.col("startMs").isNotNull()).select(*TRIP_COLUMNS, day.alias("day"))
+        rows, sizes = new.withColumn("known", F.lit(False)), {r.day: r["count"] for r in new.groupBy("day").count().collect()}
         if batch_id:
-            days = [r.day for r in first.select(day.alias("day")).distinct().collect()]
-            seen = _earlier(first, table, batch_id, ", day long").where(F.col("day").isin(days))
-            first = first.join(seen.select("vehicleId", "startMs"), ["vehicleId", "startMs"], "left_anti")
-        first.withColumn("day", day).select(*TRIP_COLUMNS, "day").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
-            f"{table}/batch_id={batch_id}")
+            seen = _earlier(new.drop("day"), table, batch_id, ", day long").where(F.col("day").isin(list(sizes)))
+            rows = rows.unionByName(seen.select("vehicleId", "startMs", "day", F.lit(True).alias("known")), allowMissingColumns=True)
+        # One shuffle both finds a trip's rows and lays out the table; days of many trips are cut into shares.
+        share = F.pmod(F.xxhash64("vehicleId", "startMs"), F.lit(1 + max(sizes.values(), default=0) // _DAY_ROWS))
+        copies = Window.partitionBy("day", "share", "vehicleId", "startMs").orderBy(F.desc("known"), "landedAt", *[
+            F.asc_nulls_last(c) for c in ("endMs", "driverId", "distanceMeters", "startAddress", "endAddress")])
+        first = rows.withColumn("share", share).repartition("day", "share").withColumn("copy", F.row_number().over(copies)).where("copy = 1 AND NOT known")
+        first.select(*TRIP_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch_id={batch_id}")
 
     stream = table_stream(spark, data_dir, TRIPS, files_per_batch)
     run_available(stream.writeStream.foreachBatch(land), f"{work}/_checkpoint")

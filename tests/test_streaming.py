@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import convoy.streaming as streaming_pkg
 from convoy.streaming import jobs
@@ -64,3 +65,11 @@ def test_replayed_batch_keeps_its_alerts(spark, odd_dir, tmp_path):
         f.unlink()  # as if the stream had stopped before it committed the batch
     jobs.streaming_late_trip_alerts(spark, odd_dir, work_dir=str(work))
     assert spark.read.parquet(str(work / "alerts")).count() == before > 0
+
+
+def test_landing_shuffles_trips_once(spark, odd_dir, monkeypatch):
+    written, split = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: (written.append(self._df), split(self, *cols))[1])
+    jobs.streaming_trip_landing(spark, odd_dir)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in written]
+    assert [plan.count("Exchange") for plan in plans] == [1]
