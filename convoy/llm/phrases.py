@@ -1,9 +1,10 @@
 """Phrases whose words occur together far more often than chance: collocations of each language.
 
 Candidates grow word by word: a phrase can only be frequent if the phrases
-without its first and without its last word are.  Double-array tries of the
-candidates then go to every task, where numpy moves all text positions through
-them at once, one word at a time; the counts of all tasks are added up.
+without its first and without its last word are.  The runs of words that may
+hold candidates are then dealt by their first two words, together with the
+candidates that begin so.  Each share becomes a double-array trie, through which
+numpy moves all runs at once, one word at a time.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.llm.arrow_text import LOWER, mixed, word_runs
-from convoy.llm.corpus_sums import corpus_sum
 from convoy.session import write_scratch
 
 NO_LANGUAGE = "und"
@@ -117,6 +118,34 @@ def promising(words: Words, filters: list[np.ndarray]) -> tuple[np.ndarray, np.n
     raise AssertionError
 
 
+def candidate_runs(words: Words, filters: list[np.ndarray]) -> np.ndarray:
+    """From each place, the longest phrase of two or more words that passes its filter, as do all its parts.
+
+    One row for each such phrase: the hash of its first two words, that of each
+    further word, zeros up to ``len(filters) - 1`` columns, and how often it occurs.
+    """
+    h, fine = words.hash.copy(), _passes(filters[0], words.hash)
+    pair, size = np.zeros_like(h), np.zeros(len(h), np.int64)
+    for reach in range(1, min(len(filters), len(h))):
+        at = np.flatnonzero(fine[:-reach] & fine[1:len(fine) - reach + 1] & (words.piece[:-reach] == words.piece[reach:]))
+        longer = _longer(h[at], words.hash[at + reach])
+        passed = _passes(filters[reach], longer)
+        at = at[passed]
+        h[at], size[at] = longer[passed], reach
+        if reach == 1:
+            pair[at] = h[at]
+        fine = np.zeros(len(h), bool)
+        fine[at] = True
+    at = np.flatnonzero(size)
+    _, first, times = np.unique(h[at], return_index=True, return_counts=True)
+    at, runs = at[first], np.zeros((len(first), len(filters)), np.uint64)
+    for step in range(1, len(filters) - 1):
+        more = size[at] > step
+        runs[more, step] = words.hash[at[more] + step + 1]
+    runs[:, 0], runs[:, -1] = pair[at], times
+    return runs
+
+
 class Trie:
     """A double array: from the node in slot s, word code c leads to slot ``base[s] + c`` if ``check`` of that slot is s."""
 
@@ -163,8 +192,11 @@ class Trie:
         self.check[self.slot[:-1]] = self.slot[parent]
         self.slot = self.slot[:-1]
 
-    def count(self, words: Words, longest: int, total: np.ndarray) -> None:
-        """Add to each phrase's slot in ``total`` how often it occurs: all positions take one step at a time."""
+    def count(self, words: Words, longest: int, total: np.ndarray, times: np.ndarray | None = None) -> None:
+        """Add to each phrase's slot in ``total`` how often it occurs: all positions take one step at a time.
+
+        With ``times``, what starts at a position counts that often.
+        """
         if not len(words.hash):
             return
         place = np.searchsorted(self.words, words.hash).clip(max=len(self.words) - 1)
@@ -178,7 +210,7 @@ class Trie:
             there = self.base[state] + code[at + step]
             going = self.check[there] == state
             at, state = at[going], there[going]
-            total += np.bincount(state, minlength=self.size)
+            total += np.bincount(state, None if times is None else times[at], self.size)
 
 
 def _filter(phrases: DataFrame) -> np.ndarray:
@@ -212,15 +244,13 @@ def _word_counts(docs: DataFrame, min_count: int) -> DataFrame:
     return found.where(F.col("word").isNull() | (F.col("n") >= min_count))
 
 
-def _grown(docs: DataFrame, filters: list[np.ndarray], min_count: int) -> DataFrame:
+def _grown(docs: DataFrame, filters: list[Broadcast], min_count: int) -> DataFrame:
     """Candidates one word longer than those in ``filters``, as (prefix, last, h)."""
     from pyspark.sql.pandas.functions import arrow_udf
 
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _groups(batches):
-            before, last = promising(words, shared.value)
+            before, last = promising(words, [f.value for f in filters])
             _, first, n = np.unique(_longer(before, last), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(last[first].view(np.int64)), pa.array(n)], ["prefix", "last", "n"])
 
@@ -232,59 +262,95 @@ def _grown(docs: DataFrame, filters: list[np.ndarray], min_count: int) -> DataFr
     return found.where(F.col("n") >= min_count).select("prefix", "last", joined("prefix", "last").alias("h"))
 
 
-def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, part_size: int = 2_000_000,
+def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, part_size: int = 20_000,
                   text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """How often each phrase of up to ``longest`` words occurs, if ``min_count`` times or more, and each language's number of words.
 
     Returns (lang, phrase, size, a) and (lang, n).  ASCII letters count as
     lower case, a null language as ``und`` and a null text as empty.  A trie
-    holds about ``part_size`` phrases; where there are more, the texts are
-    read again for each further part.
+    holds at most about ``part_size`` phrases; more phrases make more tries,
+    each built and used in one task.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     words, _ = write_scratch(_word_counts(docs, min_count), "words")
     totals = words.where("word IS NULL").select("lang", "n")
     words = words.where("word IS NOT NULL")
-    level = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "h", F.lit(0).cast("long").alias("prefix"),
-                         F.col("h").alias("last"), F.col("h").alias("first"))
-    levels, filters = [level], []
+    level = words.select("lang", F.col("word").alias("phrase"), "h", F.lit(0).cast("long").alias("pair"))
+    share = docs.sparkSession.sparkContext.broadcast
+    filters, candidates = [share(_filter(level))], None
     for size in range(2, longest + 1):
-        filters.append(_filter(level))
         grown = _grown(docs, filters, min_count)
-        known = level.select(F.col("h").alias("prefix"), "lang", "phrase", "first")
+        known = level.select(F.col("h").alias("prefix"), "lang", "phrase", "pair")
         level, _ = write_scratch(grown.join(known, "prefix").join(words.select(F.col("h").alias("last"), "word"), "last").select(
-            "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size).alias("size"), "h", "prefix", "last", "first"), "phrases")
-        levels.append(level)
+            "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size).alias("size"), "h", "prefix", "last",
+            (F.col("h") if size == 2 else F.col("pair")).alias("pair")), "phrases")
         if level.isEmpty():
             break
-    candidates = levels[0]
-    for more in levels[1:]:
-        candidates = candidates.unionByName(more)
-    parts = -(-candidates.count() // part_size)
-    counted = None
-    for part in range(parts):
-        chosen = candidates.where(F.pmod("first", F.lit(parts)) == part).select("h", "prefix", "last").toArrow()
-        if not chosen.num_rows:
-            continue
-        counts, _ = write_scratch(docs.sparkSession.createDataFrame(_counted(docs, chosen, longest)), "phrase-counts")
-        counted = counts if counted is None else counted.unionByName(counts)
-    if counted is None:
-        return candidates.select("lang", "phrase", "size", F.lit(0).cast("long").alias("a")), totals
-    return candidates.join(counted.where(F.col("a") >= min_count), "h").select("lang", "phrase", "size", "a"), totals
-
-
-def _counted(docs: DataFrame, phrases: pa.Table, longest: int) -> pa.Table:
-    """Occurrences ``a`` of each phrase of one trie."""
-    h, before, last = (phrases.column(c).to_numpy().view(np.uint64) for c in ("h", "prefix", "last"))
-    trie = Trie(h, before, last)
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for _, words in _groups(iter([batch])):
-            shared.value.count(words, longest, total)
-
-    total = corpus_sum(docs, add, trie.size)
-    return pa.table({"h": phrases.column("h"), "a": total[trie.slot].astype(np.int64)})
+        filters.append(share(_filter(level)))
+        candidates = level if candidates is None else candidates.unionByName(level)
+    single = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), F.col("n").alias("a"))
+    if candidates is None:
+        return single, totals
+    counted, _ = write_scratch(_counted(docs, candidates, filters, max(64, -(-candidates.count() // part_size))), "phrase-counts")
+    return single.unionByName(candidates.join(counted.where(F.col("a") >= min_count), "h").select("lang", "phrase", "size", "a")), totals
+
+
+def _counted(docs: DataFrame, phrases: DataFrame, filters: list[Broadcast], tries: int) -> DataFrame:
+    """Occurrences ``a`` of each phrase ``h`` of two or more words, counted by as many tries."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _groups(batches):
+            runs = candidate_runs(words, [f.value for f in filters])
+            trie = runs[:, 0] % np.uint64(tries)
+            order = np.argsort(trie, kind="stable")
+            numbers, first = np.unique(trie[order], return_index=True)
+            ends = np.r_[first, len(runs)].astype(np.int32) * np.int32(8 * len(filters))
+            packed = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(runs[order]))])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), packed], ["trie", "runs"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, known, trie, total = None, [], None, None
+
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(known[:, 0].view(np.int64)), pa.array(total[trie.slot].astype(np.int64))], ["h", "a"])
+
+        # A trie's phrases, which have no runs, come before its runs.
+        for batch in batches:
+            numbers, packed = batch.column("trie").to_numpy(), batch.column("runs")
+            phrase = np.stack([batch.column(c).fill_null(0).to_numpy() for c in ("h", "prefix", "last")], 1).view(np.uint64)
+            is_phrase = packed.is_null().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                if first == last:
+                    continue
+                if numbers[first] != now:
+                    if trie:
+                        yield counts()
+                    now, known, trie = numbers[first], [], None
+                middle = first + int(is_phrase[first:last].sum())
+                if middle > first:
+                    known.append(phrase[first:middle])
+                for i in range(middle, last):
+                    if not trie:
+                        if not known:
+                            break
+                        known = np.concatenate(known)
+                        trie = Trie(*known.T)
+                        total = np.zeros(trie.size)
+                    runs = np.frombuffer(packed[i].as_buffer(), np.uint64).reshape(-1, len(filters))
+                    row, words = np.repeat(np.arange(len(runs)), len(filters) - 1), runs[:, :-1].reshape(-1)
+                    trie.count(Words(words, row, row, row, words, row), len(filters) - 1, total, runs[row, -1].astype(np.int64))
+        if trie:
+            yield counts()
+
+    # Unsigned remainders, as numpy takes them.
+    half = F.shiftrightunsigned("pair", 1)
+    number = F.pmod(F.pmod(half, F.lit(tries)) * 2 + F.col("pair").bitwiseAND(F.lit(1)), F.lit(tries)).cast("long")
+    is_pair = F.col("size") == 2
+    known = phrases.select(number.alias("trie"), F.lit(None).cast("binary").alias("runs"), "h", F.when(is_pair, 0).otherwise(F.col("prefix")).alias("prefix"),
+                           F.when(is_pair, F.col("h")).otherwise(F.col("last")).alias("last"))
+    rows = known.unionByName(docs.mapInArrow(dealt, "trie long, runs binary"), allowMissingColumns=True)
+    return rows.repartition("trie").sortWithinPartitions("trie", F.col("runs").isNotNull()).mapInArrow(count, "h long, a long")
 
 
 def _run(words: Column, first: Column, size: Column) -> Column:
@@ -292,7 +358,7 @@ def _run(words: Column, first: Column, size: Column) -> Column:
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, covered_percent: int = 100,
-                 text_col: str = "text", lang_col: str = "lang", part_size: int = 2_000_000) -> DataFrame:
+                 text_col: str = "text", lang_col: str = "lang", part_size: int = 20_000) -> DataFrame:
     """The ``top`` phrases of each language whose parts occur together most unexpectedly.
 
     A phrase of two or more words that occurs ``a`` times is cut after its

@@ -78,3 +78,15 @@ def test_trie_holds_all_phrases():
     expected = Counter(tuple(text[i:i + k].tolist()) for k in range(1, 5) for i in range(len(text) - k + 1) if piece[i] == piece[i + k - 1])
     assert [int(total[s]) for s in trie.slot] == [expected[p] for p in known]
     assert total.sum() == sum(expected[p] for p in known)
+
+
+def test_driver_gets_no_phrases(spark, monkeypatch):
+    """Tries are built in the tasks, so however many phrases there are, none reaches the driver."""
+    built = []
+    whole = phrases.Trie.__init__
+    monkeypatch.setattr(phrases.Trie, "__init__", lambda self, *a: (built.append(1), whole(self, *a))[1])
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda self: built.append(2))
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    counts, _ = phrases.phrase_counts(docs, min_count=12, part_size=50)
+    assert counts.where("size > 1").count() > 50 and not built
