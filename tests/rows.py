@@ -75,6 +75,13 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None):
                              f" only spark: {only_s}\n only duck: {only_d}")
 
 
+def made_up_trips(spark, n: int):
+    """Trips of one vehicle, made up for tests: one every 25 minutes, each landed an hour after its start."""
+    return spark.range(n).selectExpr("1659330000000 + id * 1500000 AS s").selectExpr(
+        "'v' AS vehicleId", "string(s) AS startMs", "string(s + 600000) AS endMs", "'0' AS driverId", "1L AS distanceMeters",
+        "'a' AS startAddress", "'b' AS endAddress", "timestamp_millis(s + 3600000) AS landedAt")
+
+
 def shuffled_rows(df) -> int:
     """Runs ``df`` and adds up the rows that its shuffles wrote."""
     df.collect()

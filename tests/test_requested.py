@@ -13,7 +13,7 @@ from convoy.plans.periods import run_periods
 from convoy.plans.report import PERIOD_KEY, period_days
 from convoy.settings import DEFAULT_GROUPS
 from convoy.sources.tables import FleetTables
-from tests.rows import shuffled_rows
+from tests.rows import made_up_trips, shuffled_rows
 
 
 def test_quantiles_within_one_percent_of_ranks(spark, sf001):
@@ -35,11 +35,13 @@ def test_quantiles_within_one_percent_of_ranks(spark, sf001):
             assert low <= r[f"p{q}_min"] <= high
 
 
-def test_known_shares_grow_with_requests_not_their_square(spark, sf0001, tmp_path):
+def test_known_shares_grow_with_requests_not_their_square(spark, tmp_path):
     def asked(n):
         folder = tmp_path / str(n)
-        for name in ("org_tags", "fleet_vehicles", "vehicle_trips"):
-            spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+        made_up_trips(spark, 2000).write.parquet(str(folder / "vehicle_trips.parquet"))
+        spark.sql("SELECT '1' AS id, 'FLT-01' AS name, string(NULL) AS parentTagId").write.parquet(str(folder / "org_tags.parquet"))
+        spark.sql("SELECT 'v' AS id, 'v' AS name, array(named_struct('id', '2', 'name', 't', 'parentTagId', '1')) AS tags").write.parquet(
+            str(folder / "fleet_vehicles.parquet"))
         spark.range(n).selectExpr(
             "id AS run_id", "'range' AS kind", "timestamp'2022-08-20 00:00:00' + make_dt_interval(0, 0, 7 * id) AS as_of", "int(id % 20 + 1) AS dia_i",
             "8 AS mes_i", "2022 AS ano_i", "int(id div 20 % 20 + 1) AS dia_f", "9 AS mes_f", "2022 AS ano_f").write.parquet(str(folder / "run_requests.parquet"))
