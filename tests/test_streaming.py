@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 import convoy.streaming as streaming_pkg
 from convoy.streaming import jobs
-from tests.rows import FLEET_TABLES, assert_same, duck
+from tests.rows import FLEET_TABLES, assert_same, duck, made_up_trips
 
 SQL = Path(streaming_pkg.__file__).parent
 
@@ -67,9 +67,10 @@ def test_replayed_batch_keeps_its_alerts(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(work / "alerts")).count() == before > 0
 
 
-def test_landing_shuffles_trips_once(spark, odd_dir, monkeypatch):
+def test_landing_shuffles_trips_once(spark, tmp_path, monkeypatch):
+    made_up_trips(spark, 100).write.parquet(str(tmp_path / "vehicle_trips.parquet"))
     written, split = [], DataFrameWriter.partitionBy
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: (written.append(self._df), split(self, *cols))[1])
-    jobs.streaming_trip_landing(spark, odd_dir)
+    assert jobs.streaming_trip_landing(spark, str(tmp_path)).count() == 100
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in written]
     assert [plan.count("Exchange") for plan in plans] == [1]
